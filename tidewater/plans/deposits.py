@@ -11,11 +11,13 @@ from tidewater.operators.lateness import late_rows
 from tidewater.operators.ordinal import arrival_ordinal
 from tidewater.operators.windows import millisecond_time, window_lists
 from tidewater.sources.tables import read_table
+from tidewater.streaming.runner import watermarked
 
 TUMBLING_SIZE = "5 seconds"
 SLIDING_SIZE = "2 seconds"
 SLIDING_STEP = "1 second"
 WATERMARK_DELAY_MS = 3
+WATERMARK_DELAY = "3 milliseconds"
 DEPOSIT_COLUMNS = ("arrival_seq", "user_id", "time", "amount", "currency")
 
 
@@ -51,13 +53,19 @@ def deposit_count_totals(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def _with_event_time(df: DataFrame) -> DataFrame:
-    return df.withColumn("event_time", millisecond_time(F.col("time")))
+def _with_event_time(df: DataFrame, watermark: str | None = None) -> DataFrame:
+    timed = df.withColumn("event_time", millisecond_time(F.col("time")))
+    return watermarked(timed, "event_time", watermark) if watermark else timed
 
 
-def tumbling_report(df: DataFrame, size: str = TUMBLING_SIZE) -> DataFrame:
-    """One line per currency and window listing its deposits in arrival order."""
-    lists = window_lists(_with_event_time(df), ["currency"], "event_time", size, deposit_record(), "arrival_seq")
+def tumbling_report(df: DataFrame, size: str = TUMBLING_SIZE, watermark: str | None = None) -> DataFrame:
+    """One line per currency and window listing its deposits in arrival order.
+
+    On a stream pass ``watermark`` (the allowed out-of-orderness); each
+    window is then emitted once, when the watermark passes its end.
+    """
+    timed = _with_event_time(df, watermark)
+    lists = window_lists(timed, ["currency"], "event_time", size, deposit_record(), "arrival_seq")
     message = F.concat(
         text_or_null(F.col("currency")), F.lit(" "), F.col("window_start").cast("string"), F.lit(" to "),
         F.col("window_end").cast("string"), F.lit(": "), F.array_join("items", ", "),

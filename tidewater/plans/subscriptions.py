@@ -9,8 +9,10 @@ from tidewater.functions.formatting import instant_text, text_or_null
 from tidewater.functions.records import subscription_record
 from tidewater.operators.windows import millisecond_time, window_lists
 from tidewater.sources.tables import read_table
+from tidewater.streaming.runner import watermarked
 
 WINDOW_SIZE = "5 seconds"
+EVENT_TIME_DELAY = "10 seconds"
 SUBSCRIPTION_COLUMNS = ("arrival_seq", "event_id", "kind", "user_id", "time", "arrival_time")
 
 
@@ -22,13 +24,18 @@ def render_subscription_records(spark: SparkSession, base: str) -> DataFrame:
     return subscription_events(spark, base).select("arrival_seq", subscription_record().alias("record"))
 
 
-def window_texts(df: DataFrame, window_time: str, label: str, size: str = WINDOW_SIZE) -> DataFrame:
+def window_texts(
+    df: DataFrame, window_time: str, label: str, size: str = WINDOW_SIZE, watermark: str | None = None
+) -> DataFrame:
     """Per user and window of ``window_time``: the events' pieces concatenated in arrival order.
 
     Each piece is ``{label} Window {start} - {end}: {kind} at {instant}``
-    with the event's own time as the instant.
+    with the event's own time as the instant.  On a stream pass ``watermark``
+    (the allowed out-of-orderness of ``window_time``).
     """
     timed = df.withColumn("__wt", millisecond_time(F.col(window_time)))
+    if watermark:
+        timed = watermarked(timed, "__wt", watermark)
     lists = window_lists(
         timed,
         ["user_id"],

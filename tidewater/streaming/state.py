@@ -1,0 +1,163 @@
+"""Per-key ordered state for streams, kept by Spark's state store between micro-batches.
+
+Each function here is the body of ``applyInPandasWithState``: it gets one
+key's rows of the current micro-batch, orders them by the arrival column,
+continues from the key's stored state, emits one output row per input row
+(or per completed run) and stores the new state.  Spark checkpoints the state
+with the query, so a stopped job resumes where it left off.
+
+Ordering across micro-batches follows the source: files or offsets must be
+delivered in arrival order (for example ``maxFilesPerTrigger`` over files
+named in order).  The rows of one key inside one micro-batch are bounded by
+the micro-batch size, which the source options control.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+
+# Doubles held in state or returned in arrays travel as exact round-trip text
+# (``repr``): Arrow would otherwise turn NaN into null on the way back.
+
+
+def exact_doubles(texts):
+    """The state functions' array of exact double text back to an array of doubles."""
+    from pyspark.sql import functions as F
+
+    return F.transform(texts, lambda t: t.cast("double"))
+
+
+def _batch_rows(pdfs: Iterator[pd.DataFrame], order: Sequence[str]) -> pd.DataFrame:
+    frames = [p for p in pdfs if len(p)]
+    if not frames:
+        return pd.DataFrame()
+    rows = pd.concat(frames, ignore_index=True) if len(frames) > 1 else frames[0]
+    return rows.sort_values(list(order), kind="stable", ignore_index=True)
+
+
+def running_count(
+    df: DataFrame,
+    key: str,
+    order: Sequence[str],
+    output_columns: Sequence[str],
+    output_schema: str,
+    count: str = "count",
+) -> DataFrame:
+    """Per ``key``, number every row in arrival order, continuing across micro-batches.
+
+    ``output_columns`` are taken from the input rows, plus ``count``.
+    """
+    order = list(order)
+    columns = list(output_columns)
+
+    def step(_key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        rows = _batch_rows(pdfs, order)
+        if rows.empty:
+            return
+        before = int(state.get[0]) if state.exists else 0
+        rows[count] = np.arange(before + 1, before + len(rows) + 1, dtype="int64")
+        state.update((before + len(rows),))
+        yield rows[columns]
+
+    return df.groupBy(key).applyInPandasWithState(
+        step, output_schema, "seen bigint", "append", GroupStateTimeout.NoTimeout
+    )
+
+
+def resetting_history(
+    df: DataFrame,
+    key: str,
+    order: str,
+    value: str,
+    record: str,
+    reset_after: int,
+    output_schema: str,
+) -> DataFrame:
+    """Per ``key``, emit every row with the values since the list was last cleared.
+
+    The list is cleared right after the row that makes it ``reset_after``
+    long has been emitted.  Output: ``order``, ``key``, ``history``
+    (array of ``value``) and ``records`` (array of ``record``).
+    """
+
+    def step(key_value, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        rows = _batch_rows(pdfs, [order])
+        if rows.empty:
+            return
+        values, records = (list(state.get[0]), list(state.get[1])) if state.exists else ([], [])
+        out_order, out_hist, out_recs = [], [], []
+        for o, v, r in zip(rows[order].tolist(), rows[value].tolist(), rows[record].tolist()):
+            values.append(repr(float(v)))
+            records.append(r)
+            out_order.append(o)
+            out_hist.append(list(values))
+            out_recs.append(list(records))
+            if len(values) == reset_after:
+                values, records = [], []
+        state.update((values, records))
+        yield pd.DataFrame(
+            {order: out_order, key: [key_value[0]] * len(out_order), "history": out_hist, "records": out_recs}
+        )
+
+    return df.groupBy(key).applyInPandasWithState(
+        step,
+        output_schema,
+        "values array<string>, records array<string>",
+        "append",
+        GroupStateTimeout.NoTimeout,
+    )
+
+
+def count_runs(
+    df: DataFrame,
+    key: str,
+    order: str,
+    stamp: str,
+    value: str,
+    size: int,
+    output_schema: str,
+) -> DataFrame:
+    """Per ``key``, emit each consecutive run of ``size`` rows once its last row arrives.
+
+    Up to ``size - 1`` pending rows per key wait in state.  Output: ``key``,
+    ``run`` (1-based), ``stamps`` and ``values`` (arrays in order; values as
+    exact text, see ``exact_doubles``).
+    """
+
+    def step(key_value, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        rows = _batch_rows(pdfs, [order])
+        if rows.empty:
+            return
+        if state.exists:
+            stamps, values, runs = list(state.get[0]), list(state.get[1]), int(state.get[2])
+        else:
+            stamps, values, runs = [], [], 0
+        out_run, out_stamps, out_values = [], [], []
+        for s, v in zip(rows[stamp].tolist(), rows[value].tolist()):
+            stamps.append(int(s))
+            values.append(repr(float(v)))
+            if len(stamps) == size:
+                runs += 1
+                out_run.append(runs)
+                out_stamps.append(stamps)
+                out_values.append(values)
+                stamps, values = [], []
+        state.update((stamps, values, runs))
+        if out_run:
+            yield pd.DataFrame(
+                {key: [key_value[0]] * len(out_run), "run": out_run, "stamps": out_stamps, "values": out_values}
+            )
+
+    return df.groupBy(key).applyInPandasWithState(
+        step,
+        output_schema,
+        "stamps array<bigint>, values array<string>, runs bigint",
+        "append",
+        GroupStateTimeout.NoTimeout,
+    )
