@@ -57,3 +57,43 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "tidew
     spark.sparkContext.setLogLevel("ERROR")
     work_root(spark)
     return spark
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers of every executor.
+
+    Operators that run Python code on executors call this first.  The package
+    is zipped once into the shared work folder and added with ``addPyFile``;
+    clusters that install the package on every node need nothing more.
+    """
+    import hashlib
+    import io
+    import pathlib
+    import zipfile
+
+    sc = spark.sparkContext
+    token = sc.applicationId
+    if token in _SHIPPED:
+        return
+    root = pathlib.Path(__file__).resolve().parent
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for path in sorted(root.rglob("*.py")):
+            zf.write(path, arcname=str(path.relative_to(root.parent)))
+    payload = buf.getvalue()
+    digest = hashlib.sha1(payload).hexdigest()[:12]
+    target = f"{work_root(spark)}/tidewater/lib/{digest}/tidewater.zip"
+    jvm = sc._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(target)
+    fs = hpath.getFileSystem(sc._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        stream = fs.create(hpath, True)
+        try:
+            stream.write(bytearray(payload))
+        finally:
+            stream.close()
+    sc.addPyFile(target)
+    _SHIPPED.add(token)

@@ -21,6 +21,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from tidewater.session import ship_library
+
 
 # Doubles held in state or returned in arrays travel as exact round-trip text
 # (``repr``): Arrow would otherwise turn NaN into null on the way back.
@@ -65,6 +67,7 @@ def running_count(
         state.update((before + len(rows),))
         yield rows[columns]
 
+    ship_library(df.sparkSession)
     return df.groupBy(key).applyInPandasWithState(
         step, output_schema, "seen bigint", "append", GroupStateTimeout.NoTimeout
     )
@@ -105,6 +108,7 @@ def resetting_history(
             {order: out_order, key: [key_value[0]] * len(out_order), "history": out_hist, "records": out_recs}
         )
 
+    ship_library(df.sparkSession)
     return df.groupBy(key).applyInPandasWithState(
         step,
         output_schema,
@@ -154,6 +158,7 @@ def count_runs(
                 {key: [key_value[0]] * len(out_run), "run": out_run, "stamps": out_stamps, "values": out_values}
             )
 
+    ship_library(df.sparkSession)
     return df.groupBy(key).applyInPandasWithState(
         step,
         output_schema,
