@@ -130,7 +130,10 @@ def parse_record(df: DataFrame, layout: RecordLayout, line: str = "line", valid:
             .alias(name)
         )
     keep = [c for c in df.columns if c not in layout.field_names]
-    return flagged.select(*keep, *out_cols, valid)
+    # The parsed fields come out of a one-row generator: filters on them then
+    # stay above it instead of being pushed down into (and repeating) the parse.
+    parsed = F.inline(F.array(F.struct(*out_cols, F.col(valid).alias(valid))))
+    return flagged.select(*keep, parsed)
 
 
 def is_sentinel(layout: RecordLayout) -> Column:

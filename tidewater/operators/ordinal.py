@@ -5,14 +5,16 @@ key to one task, so one key holding a third of the rows makes one task do a
 third of the work.  The operators here split each key by ranges of its order
 column ("buckets") instead:
 
-1. count rows per ``(key, bucket)`` - a partial aggregation, tiny output;
-2. prefix-sum those counts per key - a window over the tiny table;
-3. number rows inside each ``(key, bucket)`` - a window whose partitions hold
+1. number rows inside each ``(key, bucket)`` - a window whose partitions hold
    at most ``bucket_width`` rows of unique order values;
-4. add the two - one join on ``(key, bucket)`` against the tiny table.
-
-The result equals ``row_number()`` over the whole key exactly; only step 3
-touches the full data, and it is spread over all buckets of all keys.
+2. take each ``(key, bucket)``'s row count from those numbers - no new
+   shuffle, the rows are already partitioned that way; tiny output;
+3. prefix-sum the counts per key - a window over the tiny table;
+4. add the prefix to each row's number - a join on ``(key, bucket)`` against
+   the tiny table.
+
+The result equals ``row_number()`` over the whole key exactly; the full data
+is shuffled once, spread over all buckets of all keys.
 """
 
 from __future__ import annotations
@@ -58,26 +60,20 @@ def arrival_ordinal(
     order = list(order)
     bucketed = df.withColumn("__bucket", _bucket(order[0], bucket_width))
     group = [*keys, "__bucket"]
-    counts = bucketed.groupBy(*group).agg(F.count(F.lit(1)).alias("__n"))
-    before = Window.partitionBy(*keys).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*group, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__before"))
     ranked = bucketed.withColumn(
         "__rank", F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     )
+    # Counts come from the ranked rows, which are already partitioned by
+    # (key, bucket): the input is shuffled (and computed) once for both uses.
+    counts = ranked.groupBy(*group).agg(F.max("__rank").alias("__n"))
+    before = Window.partitionBy(*keys).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*group, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__before"))
     joined = _null_safe_join(ranked, offsets, group)
     return joined.withColumn(name, (F.col("__before") + F.col("__rank")).cast("bigint")).drop(
         "__bucket", "__rank", "__before"
     )
 
 
-def key_totals(df: DataFrame, keys: Sequence[str], last: str | None = None) -> DataFrame:
-    """Rows per key (``total``), and the largest ``last`` value per key when given."""
-    aggs = [F.count(F.lit(1)).alias("total")]
-    if last:
-        aggs.append(F.max(last).alias(f"max_{last}"))
-    return df.groupBy(*keys).agg(*aggs)
-
-
 def running_max_before(
     df: DataFrame,
     value: str,

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tidewater.functions.formatting import epoch_datetime_text, text_or_null
 from tidewater.functions.records import purchase_record, user_action_record
 from tidewater.operators.joins import tumbling_window_join, window_totals
-from tidewater.plans.common import purchases, user_actions
+from tidewater.functions.parsing import PURCHASE, USER_ACTION
+from tidewater.plans.common import parsed_lines_sql, purchases, sql_floor_to, user_actions
 
 # The join window as the activity job runs it: "10 seconds" applied to
 # second-valued timestamps, i.e. 10,000 seconds.
@@ -70,3 +71,31 @@ def user_spend_per_window(spark: SparkSession, base: str, size_seconds: int = JO
         F.col("right_rows").alias("purchases"),
         F.col("right_total").alias("spent"),
     )
+
+
+# The same jobs in SQL over views named after the tables, for cross-checks.
+_ACTIONS_SQL = parsed_lines_sql("action_lines", USER_ACTION)
+_PURCHASES_SQL = parsed_lines_sql("purchase_lines", PURCHASE)
+
+
+def _window_join_sql(size: int) -> str:
+    a_start = sql_floor_to("a.timestamp", size)
+    p_start = sql_floor_to("p.timestamp", size)
+    return (
+        f"SELECT a.line_id AS action_line_id, p.line_id AS purchase_line_id, a.userid, {a_start} AS window_start, "
+        "a.name || ' spent USD' || p.amount::VARCHAR || ' at ' || "
+        "strftime(make_timestamp(p.timestamp * 1000000), '%Y-%m-%d %H:%M:%S') || '.' AS message "
+        f"FROM ({_ACTIONS_SQL}) a JOIN ({_PURCHASES_SQL}) p ON a.userid = p.userid AND {a_start} = {p_start} "
+        "WHERE a.valid AND p.valid"
+    )
+
+
+ACTION_PURCHASE_WINDOW_JOIN_SQL = _window_join_sql(JOIN_WINDOW_SECONDS)
+ACTION_PURCHASE_JOIN_10S_SQL = _window_join_sql(TRUE_TEN_SECONDS)
+USER_SPEND_PER_WINDOW_SQL = (
+    f"WITH a AS (SELECT userid, {sql_floor_to('timestamp', JOIN_WINDOW_SECONDS)} AS window_start, count(*) AS actions "
+    f"FROM ({_ACTIONS_SQL}) x WHERE valid GROUP BY ALL), "
+    f"p AS (SELECT userid, {sql_floor_to('timestamp', JOIN_WINDOW_SECONDS)} AS window_start, count(*) AS purchases, "
+    f"sum(amount)::BIGINT AS spent FROM ({_PURCHASES_SQL}) y WHERE valid GROUP BY ALL) "
+    "SELECT a.userid, a.window_start, a.actions, p.purchases, p.spent FROM a JOIN p USING (userid, window_start)"
+)

@@ -98,3 +98,15 @@ def late_deposit_rows(spark: SparkSession, base: str, window_ms: int = 5000, del
     df = deposits(spark, base).select("arrival_seq", "currency", epoch_millis(F.col("time")).alias("event_ms"))
     late = late_rows(df, "event_ms", "arrival_seq", window_ms, delay_ms)
     return late.select("arrival_seq", "currency", "event_ms", "window_end", "watermark")
+
+
+# The same jobs in SQL over views named after the tables, for cross-checks.
+DEPOSIT_COUNT_TOTALS_SQL = (
+    "SELECT currency, count(*) AS deposits, sum(amount)::BIGINT AS amount_total FROM deposits GROUP BY currency"
+)
+RUNNING_DEPOSIT_COUNT_SQL = (
+    "SELECT arrival_seq, currency, count, "
+    "'Total count of deposits in ' || coalesce(currency, 'null') || ': ' || count::VARCHAR AS message FROM ("
+    "SELECT arrival_seq, currency, row_number() OVER (PARTITION BY currency ORDER BY arrival_seq) AS count "
+    "FROM deposits) c"
+)

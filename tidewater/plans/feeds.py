@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.parsing import HUMIDITY, PURCHASE, TEMPERATURE, USER_ACTION, parse_record
-from tidewater.plans.common import raw_lines, written
+from tidewater.plans.common import parsed_lines_sql, raw_lines, written
 
 
 def _ingest(spark: SparkSession, base: str, table: str, layout, job: str) -> DataFrame:
@@ -56,3 +56,23 @@ def user_action_projection(spark: SparkSession, base: str) -> DataFrame:
     """Action, user id and name of every parsed user action (sentinels included)."""
     lines = raw_lines(spark, base, "action_lines").select("line_id", "line")
     return parse_record(lines, USER_ACTION).select("line_id", "action", "userid", "name")
+
+
+# The same jobs in SQL over views named after the tables, for cross-checks.
+_HUMIDITY_SQL = parsed_lines_sql("humidity_lines", HUMIDITY)
+HUMIDITY_FILE_INGEST_SQL = f"SELECT line_id, location, timestamp, humidity FROM ({_HUMIDITY_SQL}) p"
+TEMPERATURE_FILE_INGEST_SQL = (
+    f"SELECT line_id, location, timestamp, max, min FROM ({parsed_lines_sql('temperature_lines', TEMPERATURE)}) p"
+)
+USER_ACTION_FILE_INGEST_SQL = (
+    f"SELECT line_id, timestamp, action, userid, name FROM ({parsed_lines_sql('action_lines', USER_ACTION)}) p"
+)
+PURCHASE_FILE_INGEST_SQL = (
+    f"SELECT line_id, timestamp, userid, amount FROM ({parsed_lines_sql('purchase_lines', PURCHASE)}) p"
+)
+HUMIDITY_LINE_QUARANTINE_SQL = f"SELECT line_id, file, line FROM ({_HUMIDITY_SQL}) p WHERE NOT valid"
+INGEST_ERROR_SUMMARY_SQL = (
+    "SELECT file, count(*) AS lines, count(*) FILTER (WHERE NOT valid) AS bad_lines, "
+    "(count(*) FILTER (WHERE NOT valid))::DOUBLE / count(*) AS bad_share "
+    f"FROM ({_HUMIDITY_SQL}) p GROUP BY file"
+)

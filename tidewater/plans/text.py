@@ -26,3 +26,14 @@ def running_word_count(spark: SparkSession, base: str) -> DataFrame:
     """For every token in reading order, its word's count so far."""
     counted = running_word_counts(tokenize(text_lines(spark, base)))
     return counted.select("line_id", "position", "word", "count")
+
+
+# The same job in SQL over a view named after the table, for cross-checks.
+WORD_COUNT_SQL = (
+    "WITH t AS (SELECT lower(line) AS low, string_split_regex(lower(line), '[^A-Za-z0-9_]+') AS parts "
+    "FROM text_lines), "
+    "u AS (SELECT low, CASE WHEN low = '' THEN [''] WHEN parts[len(parts)] = '' THEN parts[1:len(parts) - 1] "
+    "ELSE parts END AS p1 FROM t), "
+    "v AS (SELECT CASE WHEN low <> '' AND len(p1) = 1 AND p1[1] = '' THEN []::VARCHAR[] ELSE p1 END AS toks FROM u) "
+    "SELECT word, count(*) AS count FROM (SELECT unnest(toks) AS word FROM v) w GROUP BY word"
+)
