@@ -27,6 +27,8 @@ SIMILARITY = 0.8
 BANDS, ROWS = 24, 5
 _PARTS = BANDS * ROWS
 _SALTS = 16
+#: Share of equal components above which a pair is compared exactly, and above which two texts count as one.
+LIKELY, CLOSE = 0.68, 0.95
 
 
 def weighted_shingles(part: TextSlice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -98,7 +100,8 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         codes = _codes(batch.column("text"))
         for part in text_slices(batch.column("text")):
-            signed = signatures(*weighted_shingles(part)).reshape(-1, BANDS, ROWS)
+            winners = signatures(*weighted_shingles(part))
+            signed = winners.reshape(-1, BANDS, ROWS)
             keys = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), signed.shape[:2])
             for k in range(ROWS):
                 keys = mix(keys * np.uint64(31) + signed[:, :, k])
@@ -106,7 +109,9 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             places = pa.array(np.arange(len(part) + 1, dtype=np.int32) * BANDS)
             bands = pa.ListArray.from_arrays(places, pa.array(keys.view(np.int64).ravel()), mask=empty)
             own = slice(part.first, part.first + len(part))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id")[own], pa.array(codes[own]), bands], ["doc_id", "code", "bands"])
+            signature = pa.array([row.tobytes() for row in (winners >> np.uint64(48)).astype(np.uint16)], pa.binary())
+            columns = [batch.column("doc_id")[own], pa.array(codes[own]), bands, signature]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "code", "bands", "signature"])
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,6 +134,45 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["leader", "code", "similarity"])
 
 
+def _likely_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs within a band whose signatures agree enough; rows come by band.
+
+    Texts whose signatures hardly differ are followed up as one, so a group of
+    close copies gives a pair for each member and not for each two.
+    """
+    held: list[tuple] = []
+
+    def finish(rows: list[tuple]) -> list[tuple[int, int]]:
+        codes, pairs = [r[1] for r in rows], []
+        signs = np.frombuffer(b"".join(r[2] for r in rows), dtype=np.uint16).reshape(-1, _PARTS)
+        heads = np.zeros(len(rows), dtype=np.int64)
+        n = 0
+        for i in range(len(rows)):
+            agreed = (signs[heads[:n]] == signs[i]).mean(axis=1)
+            near = heads[:n][agreed >= LIKELY]
+            if len(near) and agreed.max() >= CLOSE:
+                near = heads[:n][[agreed.argmax()]]
+            else:
+                heads[n] = i
+                n += 1
+            pairs += [(codes[j], codes[i]) for j in near.tolist()]
+        return pairs
+
+    def emit(pairs: list[tuple[int, int]]) -> pa.RecordBatch:
+        columns = zip(*pairs, strict=True) if pairs else [()] * 2
+        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["leader", "code"])
+
+    for batch in batches:
+        pairs = []
+        for row in zip(*(batch.column(n).to_pylist() for n in ("band", "code", "signature")), strict=True):
+            if held and held[0][0] != row[0]:
+                pairs += finish(held)
+                held = []
+            held.append(row)
+        yield emit(pairs)
+    yield emit(finish(held) if held else [])
+
+
 def _compared(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """Exact similarity of stored pairs ``leader, code`` of text hashes; only their texts are moved."""
     salt = F.pmod("code", F.lit(_SALTS)).cast("int").alias("salt")
@@ -173,33 +217,29 @@ def near_copy_groups(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
     Equal texts form one node.  In every band each candidate is compared with
     the one that shares most bands with others; those unlike it are compared
-    among themselves until none is left.  Texts without words are near copies
+    with each other where their signatures agree enough.  Texts without words are near copies
     only of equal texts.  Rows with equal ids are kept or dropped together.
     """
     ship_library(spark)
-    signed = stored(spark, docs.select("doc_id", "text").mapInArrow(_sign, "doc_id long, code long, bands array<long>"), "near_copies")
+    signed = stored(spark, docs.select("doc_id", "text").mapInArrow(_sign, "doc_id long, code long, bands array<long>, signature binary"), "near_copies")
     entries = signed.where("bands is not null").groupBy("code").agg(F.first("bands").alias("bands")).select("code", F.explode("bands").alias("band"))
     entries = entries.withColumn("n", F.count("*").over(Window.partitionBy("band"))).where("n > 1")
     entries = stored(spark, entries, "near_copies")
     popular = entries.groupBy("code").agg(F.sum("n").alias("weight"))
-    left = entries.drop("n").join(popular, "code")
-    links = None
-    while True:
-        best = left.groupBy("band").agg(F.max_by("code", F.struct("weight", "code")).alias("leader"), F.count("*").alias("n")).where("n > 1")
-        left = stored(spark, left.join(best.drop("n"), "band").where("code <> leader"), "near_copies")
-        if left.isEmpty():
-            break
-        compared = stored(spark, _compared(docs, stored(spark, left.select("leader", "code").distinct(), "near_copies")), "near_copies")
-        alike = compared.where(F.col("similarity") >= SIMILARITY).select(F.col("leader").alias("a"), F.col("code").alias("b"))
-        links = alike if links is None else links.union(alike)
-        left = left.join(compared.where(F.col("similarity") < SIMILARITY).select("leader", "code"), ["leader", "code"]).select("code", "band", "weight")
+    entries = stored(spark, entries.drop("n").join(popular, "code"), "near_copies")
+    leaders = entries.groupBy("band").agg(F.max_by("code", F.struct("weight", "code")).alias("leader"))
+    led = stored(spark, entries.join(leaders, "band").where("code <> leader").select("band", "leader", "code"), "near_copies")
+    compared = stored(spark, _compared(docs, led.select("leader", "code").distinct()), "near_copies")
+    unlike = led.join(compared.where(F.col("similarity") < SIMILARITY).select("leader", "code"), ["leader", "code"]).select("band", "code")
+    unlike = unlike.join(unlike.groupBy("band").count().where("count > 1"), "band")
+    signs = signed.where("bands is not null").select("code", "signature").dropDuplicates(["code"])
+    unlike = unlike.join(signs, "code").select("band", "code", "signature").repartition("band").sortWithinPartitions("band", "code")
+    pairs = stored(spark, unlike.mapInArrow(_likely_pairs, "leader long, code long").distinct(), "near_copies")
+    compared = compared.union(stored(spark, _compared(docs, pairs), "near_copies"))
+    links = compared.where(F.col("similarity") >= SIMILARITY).select(F.col("leader").alias("a"), F.col("code").alias("b"))
     nodes = signed.groupBy("code").agg(F.min("doc_id").alias("first"))
-    if links is not None:
-        nodes = nodes.join(connected(spark, links), nodes["code"] == F.col("member"), "left").select("code", "first", F.coalesce("root", "code").alias("root"))
-        groups = nodes.groupBy("root").agg(F.min("first").alias("group_id"))
-        nodes = nodes.join(groups, "root").select("code", "group_id")
-    else:
-        nodes = nodes.select("code", F.col("first").alias("group_id"))
+    nodes = nodes.join(connected(spark, links), F.col("code") == F.col("member"), "left").select("code", "first", F.coalesce("root", "code").alias("root"))
+    nodes = nodes.join(nodes.groupBy("root").agg(F.min("first").alias("group_id")), "root").select("code", "group_id")
     return signed.select("doc_id", "code").join(nodes, "code").select("doc_id", "group_id", F.col("doc_id").eqNullSafe(F.col("group_id")).alias("kept"))
 
 
