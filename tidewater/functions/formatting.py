@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 _SECONDS_PER_DAY = 86400
 _MICROS_PER_SECOND = 1_000_000
-# Largest day count that Spark's DATE type can hold comfortably (about +-5.8 million years).
-_MAX_DAYS = 2_000_000_000
+_SMALLEST = -(1 << 63)
 
 
 def number_text(x: Column) -> Column:
@@ -25,17 +24,35 @@ def text_or_null(x: Column) -> Column:
     return F.coalesce(x.cast("string"), F.lit("null"))
 
 
+def _quotient(x: Column, size: int) -> Column:
+    """Exact ``x / size`` of a 64-bit multiple of ``size``; the double between is off by far less than a half."""
+    return F.round(x / F.lit(size)).cast("bigint")
+
+
 def _epoch_days(seconds: Column) -> Column:
-    return ((seconds - F.pmod(seconds, F.lit(_SECONDS_PER_DAY))) / F.lit(_SECONDS_PER_DAY)).cast("bigint")
+    # The remainder has the sign of the value, so taking it away never overflows.
+    rest = seconds % F.lit(_SECONDS_PER_DAY)
+    return _quotient(seconds - rest, _SECONDS_PER_DAY) - (rest < 0).cast("bigint")
 
 
 def epoch_date_text(seconds: Column) -> Column:
-    """``yyyy-MM-dd`` (UTC) of an epoch-seconds value."""
-    days = _epoch_days(seconds)
-    return F.when(
-        F.abs(days) <= F.lit(_MAX_DAYS),
-        F.date_format(F.date_from_unix_date(days.cast("int")), "yyyy-MM-dd"),
-    )
+    """``yyyy-MM-dd`` (UTC) of any 64-bit epoch-seconds value, also far beyond the range of dates.
+
+    Years are counted from March within cycles of 400 years, so that leap days
+    come last.  Years of more than four digits have a plus sign; years before
+    the first are years of their era, as the JVM's ``yyyy`` prints them.
+    """
+    whole = lambda x, size: F.floor(x / F.lit(size))
+    days = _epoch_days(seconds) + 719_468
+    day = F.pmod(days, F.lit(146_097))
+    cycle = _quotient(days - day, 146_097)
+    year = whole(day - whole(day, 1_460) + whole(day, 36_524) - whole(day, 146_096), 365)
+    day_of_year = day - (365 * year + whole(year, 4) - whole(year, 100))
+    month = whole(5 * day_of_year + 2, 153)
+    year = year + 400 * cycle + (month >= 10).cast("bigint")
+    year = F.when(year > 0, year).otherwise(1 - year)
+    year_text = F.when(year > 9999, F.concat(F.lit("+"), year.cast("string"))).otherwise(F.lpad(year.cast("string"), 4, "0"))
+    return F.concat_ws("-", year_text, _two(F.pmod(month + 2, F.lit(12)) + 1), _two(day_of_year - whole(153 * month + 2, 5) + 1))
 
 
 def _two(x: Column) -> Column:
@@ -82,5 +99,6 @@ def epoch_millis(ts: Column) -> Column:
 
 
 def floor_to(x: Column, size: int) -> Column:
-    """Largest multiple of ``size`` at or below ``x`` (epoch-aligned window start)."""
-    return (x - F.pmod(x, F.lit(size))).cast("bigint")
+    """Largest multiple of ``size`` at or below ``x`` (epoch-aligned window start), or the smallest 64-bit number."""
+    start = F.try_subtract(x, F.pmod(x, F.lit(size))).cast("bigint")
+    return F.when(x.isNotNull(), F.coalesce(start, F.lit(_SMALLEST)))

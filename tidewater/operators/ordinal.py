@@ -33,16 +33,6 @@ def _bucket(order_col: str, width: int) -> Column:
     return ((c - F.pmod(c, F.lit(width))) / F.lit(width)).cast("bigint")
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    renamed = right.select(*[F.col(k).alias(f"__r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
-    cond = None
-    for k in keys:
-        term = F.col(k).eqNullSafe(F.col(f"__r_{k}"))
-        cond = term if cond is None else cond & term
-    joined = left.join(renamed, cond, how)
-    return joined.drop(*[f"__r_{k}" for k in keys])
-
-
 def arrival_ordinal(
     df: DataFrame,
     keys: Sequence[str],
@@ -58,20 +48,24 @@ def arrival_ordinal(
     """
     keys = list(keys)
     order = list(order)
-    bucketed = df.withColumn("__bucket", _bucket(order[0], bucket_width))
-    group = [*keys, "__bucket"]
+    # A null key becomes a text and a flag, so the join below can use plain equality
+    # and finds the rows already partitioned the way it needs them.
+    parts = {}
+    for i, key in enumerate(keys):
+        parts |= {f"__key{i}": F.coalesce(F.col(key).cast("string"), F.lit("")), f"__null{i}": F.col(key).isNull()}
+    bucketed = df.withColumns({**parts, "__bucket": _bucket(order[0], bucket_width)})
+    group = [*parts, "__bucket"]
     ranked = bucketed.withColumn(
         "__rank", F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     )
     # Counts come from the ranked rows, which are already partitioned by
     # (key, bucket): the input is shuffled (and computed) once for both uses.
     counts = ranked.groupBy(*group).agg(F.max("__rank").alias("__n"))
-    before = Window.partitionBy(*keys).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(*parts).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*group, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__before"))
-    joined = _null_safe_join(ranked, offsets, group)
-    return joined.withColumn(name, (F.col("__before") + F.col("__rank")).cast("bigint")).drop(
-        "__bucket", "__rank", "__before"
-    )
+    joined = ranked.join(offsets, group)
+    position = (F.col("__before") + F.col("__rank")).cast("bigint").alias(name)
+    return joined.select(*[c for c in df.columns if c != name], position)
 
 
 def running_max_before(

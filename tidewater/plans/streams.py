@@ -13,16 +13,21 @@ from pyspark.sql import DataFrame, SparkSession
 from tidewater.plans.deposits import WATERMARK_DELAY, tumbling_report
 from tidewater.plans.subscriptions import EVENT_TIME_DELAY, window_texts
 from tidewater.session import run_folder
-from tidewater.sources.tables import TABLE_SCHEMAS, read_table_stream
+from tidewater.sources.tables import TABLE_SCHEMAS, is_folder, read_table_stream, table_path
 from tidewater.streaming import jobs
 from tidewater.streaming.runner import finish, read_output
 
 
 def table_stream(spark: SparkSession, base: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Table ``table`` of folder ``base`` as a file stream with its fixed schema."""
-    return read_table_stream(
-        spark, base, TABLE_SCHEMAS[table], glob=f"{table}.parquet", max_files_per_trigger=max_files_per_trigger
-    )
+    """Table ``table`` of folder ``base`` as a file stream with its fixed schema.
+
+    A table stored as a folder of part files is read from that folder; one
+    stored as a single file is picked from the folder it lies in.
+    """
+    path, schema = table_path(base, table), TABLE_SCHEMAS[table]
+    if is_folder(spark, path):
+        return read_table_stream(spark, path, schema, max_files_per_trigger=max_files_per_trigger)
+    return read_table_stream(spark, base, schema, glob=f"{table}.parquet", max_files_per_trigger=max_files_per_trigger)
 
 
 def humidity_ingest_stream(spark: SparkSession, base: str) -> DataFrame:

@@ -36,6 +36,13 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder in whatever store it names."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return store.exists(place) and store.getFileStatus(place).isDirectory()
+
+
 def read_table(spark: SparkSession, base: str, name: str, columns: tuple[str, ...] | list[str] | None = None) -> DataFrame:
     """Read table ``name`` stored as ``{base}/{name}.parquet``, keeping only ``columns``."""
     df = spark.read.parquet(table_path(base, name))
