@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from datetime import datetime, timezone
 
 import duckdb
 import pytest
 from conftest import data_dir
 
-from tidewater.plans import activity, deposits, feeds, humidity, text
+from tidewater.plans import activity, deposits, feeds, humidity, subscriptions, text
 
-TABLES = ["humidity_lines", "temperature_lines", "action_lines", "purchase_lines", "deposits", "text_lines"]
+TABLES = ["humidity_lines", "temperature_lines", "action_lines", "purchase_lines", "deposits", "text_lines", "subscription_events"]
 
 CASES = [
     (feeds.humidity_file_ingest, feeds.HUMIDITY_FILE_INGEST_SQL),
@@ -28,6 +29,10 @@ CASES = [
     (activity.action_purchase_window_join, activity.ACTION_PURCHASE_WINDOW_JOIN_SQL),
     (activity.action_purchase_join_10s, activity.ACTION_PURCHASE_JOIN_10S_SQL),
     (activity.user_spend_per_window, activity.USER_SPEND_PER_WINDOW_SQL),
+    (deposits.deposit_window_totals, deposits.DEPOSIT_WINDOW_TOTALS_SQL),
+    (humidity.fire_alert_episodes, humidity.FIRE_ALERT_EPISODES_SQL),
+    (activity.user_sessions, activity.USER_SESSIONS_SQL),
+    (subscriptions.subscription_status, subscriptions.SUBSCRIPTION_STATUS_SQL),
     (text.word_count, text.WORD_COUNT_SQL),
 ]
 
@@ -35,6 +40,8 @@ CASES = [
 def normal(v):
     if isinstance(v, float):
         return "NaN" if math.isnan(v) else repr(v)
+    if isinstance(v, datetime):
+        return v.astimezone(timezone.utc)
     if isinstance(v, (list, tuple)):
         return tuple(normal(x) for x in v)
     return v

@@ -10,7 +10,7 @@ from conftest import data_dir
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tidewater.operators.user_code import flat_map, keyed_process, rolling_reduce
+from tidewater.operators.user_code import flat_map, keyed_process, rolling_reduce, window_apply
 from tidewater.plans import deposits, feeds, text, user_code
 
 
@@ -49,7 +49,7 @@ def test_rolling_reduce_splits_a_hot_key_exactly(spark):
     # Made-up rows for the test: one key holding most rows, tiny ranges force many splits.
     rows = [("hot" if i % 7 else "cold", i, float(i % 5)) for i in range(500)]
     df = spark.createDataFrame(rows, "k string, seq bigint, v double")
-    got = {r["seq"]: r["rolled"] for r in rolling_reduce(df, "k", "seq", "v", lambda s: s.max(), bucket_width=16).collect()}
+    got = {r["seq"]: r["rolled"] for r in rolling_reduce(df, "k", "seq", "v", max, associative=True, bucket_width=16).collect()}
     best = {}
     for k, seq, v in rows:
         best[k] = max(best.get(k, -math.inf), v)
@@ -94,3 +94,24 @@ def test_keyed_process_state_clears(spark):
 
     got = {r["seq"]: r["n"] for r in keyed_process(df, "k", ["seq"], step, "seq bigint, n bigint").collect()}
     assert [got[i] for i in range(9)] == [1, 2, 3, 1, 2, 3, 1, 2, 3]
+
+
+def test_rolling_reduce_of_any_function_keeps_nan(spark):
+    rows = [("a", 1, 8.0), ("a", 2, 3.0), ("a", 40, 1.0), (None, 3, 2.0), (None, 50, float("nan")), (None, 90, 1.0)]
+    df = spark.createDataFrame(rows, "k string, seq long, v double")
+    got = {r["seq"]: r["rolled"] for r in rolling_reduce(df, "k", "seq", "v", lambda a, b: a - b).collect()}
+    assert [got[i] for i in (1, 2, 40, 3)] == [8.0, 5.0, 4.0, 2.0] and got[50] != got[50] and got[90] != got[90]
+    split = rolling_reduce(df, "k", "seq", "v", lambda a, b: a + b, associative=True, bucket_width=16)
+    got = {r["seq"]: r["rolled"] for r in split.collect()}
+    assert [got[i] for i in (1, 2, 40, 3)] == [8.0, 11.0, 12.0, 2.0] and got[50] != got[50] and got[90] != got[90]
+
+
+def test_window_code_sees_arrival_order_and_may_return_none(spark):
+    df = spark.sql("SELECT id AS seq, timestamp_seconds(100 - id) AS t FROM range(100)")
+
+    def join_up(group, rows):
+        return None if group[0].second % 20 else pd.DataFrame({"seqs": [" ".join(map(str, rows["seq"]))]})
+
+    got = window_apply(df, [], "t", "10 seconds", join_up, "seqs string", order=["seq"]).collect()
+    assert sorted(r["seqs"] for r in got)[0] == "0" and "11 12 13 14 15 16 17 18 19 20" in [r["seqs"] for r in got]
+    assert window_apply(df, [], "t", "10 seconds", lambda g, r: None, "seqs string").count() == 0

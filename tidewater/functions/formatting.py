@@ -16,7 +16,20 @@ _SMALLEST = -(1 << 63)
 
 def number_text(x: Column) -> Column:
     """A double as the JVM prints it: shortest form, ``58.0``, ``1.0E-4``, ``1.0E7``, ``NaN``, ``-0.0``."""
-    return x.cast("string")
+    text = x.cast("string")
+    # The JVM now and then prints one digit too many (2e23 as 1.9999999999999998E23):
+    # round the last digit away where the result still reads as the same number.
+    sign, mantissa, exponent = (F.regexp_extract(text, r"^(-?)([0-9.]+)(E.*)?$", i) for i in (1, 2, 3))
+    digits = F.replace(mantissa, F.lit("."))
+    tenth = F.floor((digits.try_cast("decimal(20,0)") + 5) / 10).cast("string")
+    rounded = F.lpad(tenth, F.length(digits) - 1, F.lit("0"))
+    whole = F.instr(mantissa, ".") - 1
+    rest = F.regexp_replace(F.substring(rounded, whole + 1, F.length(rounded)), "(?<=.)0+$", "")
+    shorter = F.concat(sign, F.substring(rounded, F.lit(1), whole), F.lit("."), rest, exponent)
+    # 9.999999999999999E22 rounds up to the next power of ten.
+    power = F.concat(sign, F.lit("1.0E"), (F.substring(exponent, 2, 5).try_cast("int") + 1).cast("string"))
+    shorter = F.when((exponent != "") & (F.length(tenth) == F.length(digits)), power).otherwise(shorter)
+    return F.when((F.length(text) > 16) & (shorter.try_cast("double") == x), shorter).otherwise(text)
 
 
 def text_or_null(x: Column) -> Column:
@@ -29,7 +42,8 @@ def _quotient(x: Column, size: int) -> Column:
     return F.round(x / F.lit(size)).cast("bigint")
 
 
-def _epoch_days(seconds: Column) -> Column:
+def epoch_days(seconds: Column) -> Column:
+    """Whole days since 1970-01-01 UTC of any 64-bit epoch-seconds value."""
     # The remainder has the sign of the value, so taking it away never overflows.
     rest = seconds % F.lit(_SECONDS_PER_DAY)
     return _quotient(seconds - rest, _SECONDS_PER_DAY) - (rest < 0).cast("bigint")
@@ -43,7 +57,7 @@ def epoch_date_text(seconds: Column) -> Column:
     the first are years of their era, as the JVM's ``yyyy`` prints them.
     """
     whole = lambda x, size: F.floor(x / F.lit(size))
-    days = _epoch_days(seconds) + 719_468
+    days = epoch_days(seconds) + 719_468
     day = F.pmod(days, F.lit(146_097))
     cycle = _quotient(days - day, 146_097)
     year = whole(day - whole(day, 1_460) + whole(day, 36_524) - whole(day, 146_096), 365)

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.operators.ordinal import DEFAULT_BUCKET_WIDTH, running_sum
+
 DEFAULT_THRESHOLD = 50.0
 
 
@@ -45,3 +47,35 @@ def alert_counts(readings: DataFrame, key: str = "location", threshold: float =
         F.count_if(below(value, threshold)).alias("alerts"), F.count(F.lit(1)).alias("readings")
     )
     return counted.where(F.col("alerts") > 0)
+
+
+def alert_episodes(
+    readings: DataFrame,
+    key: str = "location",
+    time: str = "timestamp",
+    order: str = "line_id",
+    threshold: float = DEFAULT_THRESHOLD,
+    value: str = "humidity",
+    bucket_width: int = DEFAULT_BUCKET_WIDTH,
+) -> DataFrame:
+    """Unbroken runs of low readings of each key, in order of ``time`` and then ``order``.
+
+    The low readings of a run and the reading that ends it have the same
+    number of calm readings before them, so that number groups them and a
+    long run is combined before it is shuffled.  ``recovered`` is the time of
+    the reading that ends the run, null if none does.
+    """
+    low = below(value, threshold)
+    calm = F.when(low, 0).otherwise(1)
+    counted = running_sum(readings, [key], [time, order], calm, "__calm", bucket_width)
+    first = F.struct(F.col(time).alias("time"), F.col(order).alias("id"))
+    runs = counted.groupBy(key, (F.col("__calm") - calm).alias("__run")).agg(
+        F.min(F.when(low, first)).alias("__first"),
+        F.max(F.when(low, F.col(time))).alias("ended"),
+        F.max(F.when(~low, F.col(time))).alias("recovered"),
+        F.count_if(low).alias("readings"),
+        F.min(F.when(low, F.col(value))).alias("lowest"),
+    )
+    return runs.where("readings > 0").select(
+        F.col("__first.id").alias(f"first_{order}"), key, F.col("__first.time").alias("started"), "ended", "recovered", "readings", "lowest"
+    )

@@ -23,10 +23,9 @@ def with_window_start(df: DataFrame, seconds: str, size_seconds: int, name: str
 
 
 def event_time_seconds(seconds: str) -> F.Column:
-    """Epoch seconds as a timestamp; null where the value is beyond the timestamp range."""
-    c = F.col(seconds)
-    limit = F.lit(9_000_000_000_000)
-    return F.when(F.abs(c) < limit, F.timestamp_seconds(c))
+    """Epoch seconds as a timestamp; times beyond the range of timestamps become its ends."""
+    c, end = F.col(seconds), 9_000_000_000_000
+    return F.when(c.isNotNull(), F.timestamp_seconds(F.least(F.greatest(c, F.lit(-end)), F.lit(end))))
 
 
 def tumbling_window_join(
@@ -59,11 +58,14 @@ def tumbling_window_join(
             .withWatermark("r_event_time", delay)
             .withColumn("r_w", F.window("r_event_time", size))
         )
-        cond = (F.col(f"l_{key}") == F.col(f"r_{key}")) & (F.col("l_w") == F.col("r_w"))
+        # The timestamps let Spark evict closed windows; the whole seconds decide, also where timestamps end.
+        start = floor_to(F.col(f"l_{left_seconds}"), size_seconds)
+        same = start == floor_to(F.col(f"r_{right_seconds}"), size_seconds)
+        cond = (F.col(f"l_{key}") == F.col(f"r_{key}")) & (F.col("l_w") == F.col("r_w")) & same
         joined = lp.join(rp, cond, "inner")
         return joined.select(
             F.col(f"l_{key}").alias(key),
-            F.unix_seconds(F.col("l_w.start")).alias("window_start"),
+            start.alias("window_start"),
             *[c for c in lp.columns if c not in ("l_event_time", "l_w")],
             *[c for c in rp.columns if c not in ("r_event_time", "r_w")],
         )

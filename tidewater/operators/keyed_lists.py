@@ -59,21 +59,20 @@ def history_snapshot(
     empty) and ``last_<order>`` (the order value of its last row).
     """
     numbered = arrival_ordinal(df, [key], [order], bucket_width=bucket_width)
-    totals = numbered.groupBy(key).agg(
-        F.count(F.lit(1)).alias("readings"), F.max(order).alias(f"last_{order}")
+    block = F.expr(f"(ordinal - 1) div {reset_after}").alias("block")
+    blocks = numbered.groupBy(key, block).agg(
+        F.max("ordinal").alias("readings"),
+        F.max(order).alias("last"),
+        F.array_sort(F.collect_list(F.struct(F.col(order).alias("o"), item.alias("v")))).alias("items"),
     )
-    with_total = numbered.join(totals, key)
-    kept_from = F.floor(F.col("readings") / F.lit(reset_after)) * F.lit(reset_after)
-    tail = with_total.where(F.col("ordinal") > kept_from)
-    lists = tail.groupBy(key).agg(
-        F.array_sort(F.collect_list(F.struct(F.col(order).alias("o"), item.alias("v")))).alias("__items")
-    )
-    snapshot = totals.join(lists, key, "left")
-    return snapshot.select(
+    # Partial maxima leave one block per key and task before the rows move.
+    latest = blocks.groupBy(key).agg(F.max_by(F.struct("readings", "last", "items"), "block").alias("b"))
+    items = F.when(F.col("b.readings") % reset_after == 0, F.slice("b.items", 1, 0)).otherwise(F.col("b.items"))
+    return latest.select(
         key,
-        "readings",
-        F.coalesce(F.transform("__items", lambda s: s["v"]), F.array().cast("array<double>")).alias("history"),
-        f"last_{order}",
+        "b.readings",
+        F.transform(items, lambda s: s["v"]).alias("history"),
+        F.col("b.last").alias(f"last_{order}"),
     )
 
 

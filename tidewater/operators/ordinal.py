@@ -5,13 +5,12 @@ key to one task, so one key holding a third of the rows makes one task do a
 third of the work.  The operators here split each key by ranges of its order
 column ("buckets") instead:
 
-1. number rows inside each ``(key, bucket)`` - a window whose partitions hold
-   at most ``bucket_width`` rows of unique order values;
+1. number rows inside each ``(key, bucket)``; ``even_width`` gives ranges of
+   about a million rows;
 2. take each ``(key, bucket)``'s row count from those numbers - no new
-   shuffle, the rows are already partitioned that way; tiny output;
-3. prefix-sum the counts per key - a window over the tiny table;
-4. add the prefix to each row's number - a join on ``(key, bucket)`` against
-   the tiny table.
+   shuffle, the rows are already partitioned that way;
+3. prefix-sum the counts per key - a window over one row per key and range;
+4. add the prefix to each row's number - a join on ``(key, bucket)``.
 
 The result equals ``row_number()`` over the whole key exactly; the full data
 is shuffled once, spread over all buckets of all keys.
@@ -26,56 +25,65 @@ from pyspark.sql import functions as F
 
 # Width, in units of the first order column, of the ranges a key is split into.
 DEFAULT_BUCKET_WIDTH = 1 << 15
+ROWS_PER_BUCKET = 1 << 20
 
 
-def _bucket(order_col: str, width: int) -> Column:
-    c = F.col(order_col)
-    return ((c - F.pmod(c, F.lit(width))) / F.lit(width)).cast("bigint")
+def even_width(df: DataFrame, order: str, rows: int = ROWS_PER_BUCKET) -> int:
+    """The width of ranges of the integer column ``order`` that hold about ``rows`` rows each.
 
+    Reads that column only.  Quantiles set the width, so a few values far
+    away don't stretch it.  No result depends on it, only the size of tasks.
+    """
+    ends, n = df.agg(F.percentile_approx(order, [0.05, 0.95], 1000), F.count(order)).first()
+    return min(max((ends[1] - ends[0]) * rows * 10 // (9 * n), 1), 1 << 62) if n else DEFAULT_BUCKET_WIDTH
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    renamed = right.select(*[F.col(k).alias(f"__r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
-    cond = None
-    for k in keys:
-        term = F.col(k).eqNullSafe(F.col(f"__r_{k}"))
-        cond = term if cond is None else cond & term
-    joined = left.join(renamed, cond, how)
-    return joined.drop(*[f"__r_{k}" for k in keys])
 
+def _bucket(order_col: str, width: int) -> Column:
+    return F.expr(f"`{order_col}` div {width}L")
 
-def arrival_ordinal(
+
+def running_sum(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    name: str = "ordinal",
+    amount: Column,
+    name: str,
     bucket_width: int = DEFAULT_BUCKET_WIDTH,
 ) -> DataFrame:
-    """Add ``name``: the 1-based position of each row among rows with equal ``keys``.
+    """Add ``name``: the sum of the integer ``amount`` over each row and the rows before it with equal ``keys``.
 
     Rows are ordered by ``order``, whose first column must be an integer
-    (an arrival sequence or line id); the columns together must be unique
-    within a key.  Null key values form one key, as in ``groupBy``.
+    (an arrival sequence, line id or time); the columns together must be
+    unique within a key.  Null key values form one key, as in ``groupBy``.
     """
-    keys = list(keys)
     order = list(order)
     # A null key becomes a text and a flag, so the join below can use plain equality
     # and finds the rows already partitioned the way it needs them.
     parts = {}
     for i, key in enumerate(keys):
         parts |= {f"__key{i}": F.coalesce(F.col(key).cast("string"), F.lit("")), f"__null{i}": F.col(key).isNull()}
-    bucketed = df.withColumns({**parts, "__bucket": _bucket(order[0], bucket_width)})
+    bucketed = df.withColumns({**parts, "__amount": amount.cast("bigint"), "__bucket": _bucket(order[0], bucket_width)})
     group = [*parts, "__bucket"]
-    ranked = bucketed.withColumn(
-        "__rank", F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-    )
-    # Counts come from the ranked rows, which are already partitioned by
+    so_far = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = bucketed.withColumn("__inside", F.sum("__amount").over(so_far))
+    # Totals come from the summed rows, which are already partitioned by
     # (key, bucket): the input is shuffled (and computed) once for both uses.
-    counts = ranked.groupBy(*group).agg(F.max("__rank").alias("__n"))
+    totals = summed.groupBy(*group).agg(F.sum("__amount").alias("__total"))
     before = Window.partitionBy(*parts).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*group, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__before"))
-    joined = ranked.join(offsets, group)
-    position = (F.col("__before") + F.col("__rank")).cast("bigint").alias(name)
-    return joined.select(*[c for c in df.columns if c != name], position)
+    offsets = totals.select(*group, F.coalesce(F.sum("__total").over(before), F.lit(0)).alias("__before"))
+    joined = summed.join(offsets, group)
+    return joined.select(*[c for c in df.columns if c != name], (F.col("__before") + F.col("__inside")).alias(name))
+
+
+def arrival_ordinal(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    name: str = "ordinal",
+    bucket_width: int = DEFAULT_BUCKET_WIDTH,
+) -> DataFrame:
+    """Add ``name``: the 1-based position of each row among rows with equal ``keys`` (see ``running_sum``)."""
+    return running_sum(df, keys, order, F.lit(1), name, bucket_width)
 
 
 def running_max_before(

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterator, Sequence
+from itertools import accumulate
 
 import pandas as pd
 import pyarrow as pa
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tidewater.operators.ordinal import DEFAULT_BUCKET_WIDTH, _null_safe_join
+from tidewater.operators.ordinal import DEFAULT_BUCKET_WIDTH
 from tidewater.session import ship_library
 
 BatchFn = Callable[[pd.DataFrame], pd.DataFrame]
@@ -178,63 +179,54 @@ def rolling_reduce(
     key: str,
     order: str,
     value: str,
-    combine: Callable[[pd.Series], object],
+    combine: Callable[[object, object], object],
     value_type: str = "double",
     name: str = "rolled",
+    associative: bool = False,
     bucket_width: int = DEFAULT_BUCKET_WIDTH,
 ) -> DataFrame:
-    """Fold ``value`` per ``key`` in ``order``, emitting the folded value at every row.
+    """Fold ``value`` per ``key`` in ``order`` with ``combine(a, b)``, emitting the folded value at every row.
 
-    ``combine(series)`` folds a series of values left to right into one value
-    (for example ``lambda s: s.sum()``); the fold must be associative, which
-    lets a hot key be split into ranges of ``order``: each range is folded on
-    its own, the range results are folded into per-range prefixes, and each
-    range then emits its running values starting from its prefix.  Returns
+    Nulls reach ``combine`` as ``None``.  In general the rows of a key pass
+    through one task in order.  Say ``associative=True`` where the function is:
+    a hot key is then folded in ranges of ``order``, side by side, and what
+    came before a range is combined with its values afterwards.  Returns
     ``df`` with the column ``name`` added.
     """
-    ship_library(df.sparkSession)
-    c = F.col(order)
-    staged = df.withColumn("__bucket", ((c - F.pmod(c, F.lit(bucket_width))) / F.lit(bucket_width)).cast("bigint"))
-
-    def bucket_total(pdf: pd.DataFrame) -> pd.DataFrame:
-        rows = pdf.sort_values(order, kind="stable")
-        return pd.DataFrame({key: [rows[key].iloc[0]], "__bucket": [rows["__bucket"].iloc[0]], "__total": [combine(rows[value])]})
-
-    totals = staged.groupBy(key, "__bucket").applyInPandas(
-        bucket_total, f"{key} {_type_of(df, key)}, __bucket bigint, __total {value_type}"
-    )
-
-    def prefixes(pdf: pd.DataFrame) -> pd.DataFrame:
-        rows = pdf.sort_values("__bucket", kind="stable").reset_index(drop=True)
-        before, acc = [], None
-        for total in rows["__total"].tolist():
-            before.append(acc)
-            acc = total if acc is None else combine(pd.Series([acc, total]))
-        return pd.DataFrame({key: rows[key], "__bucket": rows["__bucket"], "__prefix": before})
-
-    prefix = totals.groupBy(key).applyInPandas(
-        prefixes, f"{key} {_type_of(df, key)}, __bucket bigint, __prefix {value_type}"
-    )
-    joined = _null_safe_join(staged, prefix, [key, "__bucket"])
-
-    def running(pdf: pd.DataFrame) -> pd.DataFrame:
-        rows = pdf.sort_values(order, kind="stable").reset_index(drop=True)
-        start = rows["__prefix"].iloc[0]
-        acc = None if pd.isna(start) else start
-        values = []
-        for x in rows[value].tolist():
-            acc = x if acc is None else combine(pd.Series([acc, x]))
-            values.append(acc)
-        out = rows.drop(columns=["__bucket", "__prefix"])
-        out[name] = values
-        return out
-
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in df.schema.fields)
-    return joined.groupBy(key, "__bucket").applyInPandas(running, f"{schema}, {name} {value_type}")
-
-
-def _type_of(df: DataFrame, column: str) -> str:
-    return df.schema[column].dataType.simpleString()
+
+    def fold(_, rows: pd.DataFrame, state):
+        values = [None if x is pd.NA else x for x in rows[value].tolist()]
+        if state:
+            values = list(accumulate(values, combine, initial=state[0]))[1:]
+        else:
+            values = list(accumulate(values, combine))
+        return rows.assign(**{name: pd.Series(values, dtype=object)}), [values[-1]]
+
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields if f.name != name)
+    schema += f", `{name}` {value_type}"
+    if not associative:
+        return keyed_process(df, key, [order], fold, schema)
+
+    bucket = F.expr(f"`{order}` div {bucket_width}L")
+    piece = F.concat_ws(":", bucket.cast("string"), F.col(key).isNull().cast("string"), F.col(key).cast("string"))
+    folded = keyed_process(df.withColumn("__piece", piece), "__piece", [order], fold, f"{schema}, __piece string")
+    totals = folded.groupBy(key, bucket.alias("__bucket"), "__piece").agg(F.max_by(F.struct(name), order).alias("__t"))
+    totals = totals.select(key, "__bucket", "__piece", F.col(f"__t.{name}").alias(value))
+
+    def before(k, rows: pd.DataFrame, state):
+        out, after = fold(k, rows, state)
+        earlier = [state[0] if state else None, *out[name].tolist()[:-1]]
+        flags = [bool(state), *[True] * (len(rows) - 1)]
+        return rows.assign(__before=pd.Series(earlier, dtype=object), __later=flags), after
+
+    prefix = keyed_process(totals, key, ["__bucket"], before, f"__piece string, __before {value_type}, __later boolean")
+
+    def join_up(rows: pd.DataFrame) -> pd.DataFrame:
+        plain = lambda column: [None if x is pd.NA else x for x in rows[column].tolist()]
+        values = [combine(a, b) if later else b for a, b, later in zip(plain("__before"), plain(name), rows["__later"])]
+        return rows.assign(**{name: pd.Series(values, dtype=object, index=rows.index)})
+
+    return flat_map(folded.join(prefix, "__piece"), join_up, schema)
 
 
 def window_apply(
@@ -245,11 +237,13 @@ def window_apply(
     fn: Callable[[tuple, pd.DataFrame], pd.DataFrame],
     schema: str,
     slide: str | None = None,
+    order: Sequence[str] = (),
 ) -> DataFrame:
     """Run ``fn(group_key, rows)`` over all rows of each (key, event-time window).
 
     ``group_key`` holds the key values followed by the window's start and end
-    (as timestamps); ``fn`` returns any number of rows.  Windows are
+    (as timestamps); ``rows`` come in the order of the columns ``order``; ``fn``
+    returns any number of rows, or ``None``.  Windows are
     epoch-aligned; with ``slide`` they overlap.  An empty ``keys`` applies the
     code per window over all rows.
 
@@ -262,7 +256,7 @@ def window_apply(
     framed = df.withColumn("__w", win)
     framed = framed.withColumn("__start", F.col("__w.start")).withColumn("__end", F.col("__w.end")).drop("__w")
     group = [*keys, "__start", "__end"]
-    arranged = framed.repartition(*group).sortWithinPartitions(*group)
+    arranged = framed.repartition(*group).sortWithinPartitions(*group, *order)
 
     def flush(rows: list[pd.DataFrame]):
         part = pd.concat(rows, ignore_index=True) if len(rows) > 1 else rows[0].reset_index(drop=True)
@@ -291,8 +285,9 @@ def window_apply(
                     pending = []
                 pending.append(piece)
                 pending_key = tag
+            outputs = [o for o in outputs if o is not None]
             if outputs:
-                yield pd.concat([o for o in outputs if o is not None], ignore_index=True)
+                yield pd.concat(outputs, ignore_index=True)
                 outputs = []
         if pending:
             yield flush(pending)

@@ -11,9 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewater.functions.formatting import floor_to
+
 
 def millisecond_time(ts: Column) -> Column:
     """A timestamp truncated to whole milliseconds."""
@@ -66,3 +68,24 @@ def window_summary(
         F.unix_millis(F.col("w.end")).alias("window_end"),
         *[c for c in grouped.columns if c not in (*keys, "w")],
     )
+
+
+def session_totals(df: DataFrame, key: str, time: str, gap: int, totals: dict[str, Column]) -> DataFrame:
+    """Sums per session of each key; a session ends where more than ``gap`` passes before the next row.
+
+    ``time`` is a 64-bit integer in the unit of ``gap``.  Rows that share a
+    stretch of ``gap + 1`` always share a session, so they are summed first.
+    The window below then sees one row per key and stretch, a number that the
+    span of time bounds, however many rows a key has.
+    """
+    sums = {name: F.sum(amount.cast("bigint")).alias(name) for name, amount in totals.items()}
+    stretches = df.groupBy(key, floor_to(F.col(time), gap + 1).alias("__stretch")).agg(
+        F.min(time).alias("__first"), F.max(time).alias("__last"), *sums.values()
+    )
+    in_order = Window.partitionBy(key).orderBy("__first")
+    pause = F.col("__first").cast("decimal(20,0)") - F.lag("__last").over(in_order).cast("decimal(20,0)")
+    marked = stretches.withColumn("__starts", F.when(pause > gap, 1).otherwise(0))
+    numbered = marked.withColumn("__session", F.sum("__starts").over(in_order))
+    return numbered.groupBy(key, "__session").agg(
+        F.min("__first").alias("session_start"), F.max("__last").alias("session_end"), *[F.sum(c).alias(c) for c in sums]
+    ).drop("__session")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.formatting import epoch_datetime_text, text_or_null
 from tidewater.functions.records import purchase_record, user_action_record
 from tidewater.operators.joins import tumbling_window_join, window_totals
+from tidewater.operators.windows import session_totals
 from tidewater.functions.parsing import PURCHASE, USER_ACTION
 from tidewater.plans.common import parsed_lines_sql, purchases, sql_floor_to, user_actions
 
@@ -99,3 +100,22 @@ USER_SPEND_PER_WINDOW_SQL = (
     f"sum(amount)::BIGINT AS spent FROM ({_PURCHASES_SQL}) y WHERE valid GROUP BY ALL) "
     "SELECT a.userid, a.window_start, a.actions, p.purchases, p.spent FROM a JOIN p USING (userid, window_start)"
 )
+
+
+def user_sessions(spark: SparkSession, base: str, gap: int = 10_000) -> DataFrame:
+    """Both logs of each user cut into sessions at pauses of more than ``gap`` seconds, with counts and spending."""
+    did = user_actions(spark, base).where("valid").select("userid", "timestamp", F.lit(1).alias("action"), F.lit(0).alias("purchase"), F.lit(0).alias("amount"))
+    bought = purchases(spark, base).where("valid").select("userid", "timestamp", F.lit(0).alias("action"), F.lit(1).alias("purchase"), "amount")
+    sums = {"actions": F.col("action"), "purchases": F.col("purchase"), "spent": F.col("amount")}
+    return session_totals(did.unionByName(bought), "userid", "timestamp", gap, sums)
+
+
+USER_SESSIONS_SQL = (
+    "WITH e AS (SELECT userid, timestamp, 1 AS a, 0 AS p, 0 AS amount "
+    f"FROM ({parsed_lines_sql('action_lines', USER_ACTION)}) x WHERE valid UNION ALL "
+    f"SELECT userid, timestamp, 0, 1, amount FROM ({parsed_lines_sql('purchase_lines', PURCHASE)}) y WHERE valid), "
+    "g AS (SELECT *, timestamp::HUGEINT - lag(timestamp) OVER (PARTITION BY userid ORDER BY timestamp) > 10000 AS starts FROM e), "
+    "s AS (SELECT *, count(*) FILTER (WHERE starts) OVER (PARTITION BY userid ORDER BY timestamp) AS session FROM g) "
+    "SELECT userid, min(timestamp) AS session_start, max(timestamp) AS session_end, sum(a)::BIGINT AS actions, "
+    "sum(p)::BIGINT AS purchases, sum(amount)::BIGINT AS spent FROM s GROUP BY userid, session"
+)

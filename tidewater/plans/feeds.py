@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.parsing import HUMIDITY, PURCHASE, TEMPERATURE, USER_ACTION, parse_record
 from tidewater.plans.common import parsed_lines_sql, raw_lines, written
+from tidewater.sources.tables import read_text_folder
+
+FEEDS = {"humidity": HUMIDITY, "temperature": TEMPERATURE, "action": USER_ACTION, "purchase": PURCHASE}
 
 
 def _ingest(spark: SparkSession, base: str, table: str, layout, job: str) -> DataFrame:
@@ -52,6 +57,19 @@ def ingest_error_summary(spark: SparkSession, base: str) -> DataFrame:
     return counts.withColumn("bad_share", F.col("bad_lines").cast("double") / F.col("lines").cast("double"))
 
 
+def ingest_text_folders(spark: SparkSession, folders: dict[str, str]) -> DataFrame:
+    """Text files of each feed to a typed table; returns lines and bad lines per feed and source file.
+
+    ``folders`` maps names of ``FEEDS`` to folders as ``read_text_folder`` takes them.
+    """
+    reports = []
+    for feed, folder in folders.items():
+        typed = written(spark, parse_record(read_text_folder(spark, folder), FEEDS[feed]).drop("line"), f"text_ingest_{feed}")
+        counts = typed.groupBy("file").agg(F.count(F.lit(1)).alias("lines"), F.count_if(~F.col("valid")).alias("bad_lines"))
+        reports.append(counts.select(F.lit(feed).alias("feed"), "file", "lines", "bad_lines"))
+    return reduce(DataFrame.unionByName, reports)
+
+
 def user_action_projection(spark: SparkSession, base: str) -> DataFrame:
     """Action, user id and name of every parsed user action (sentinels included)."""
     lines = raw_lines(spark, base, "action_lines").select("line_id", "line")

@@ -64,3 +64,37 @@ def subscription_event_time_windows(spark: SparkSession, base: str) -> DataFrame
 def subscription_processing_time_windows(spark: SparkSession, base: str) -> DataFrame:
     """Per user, events by five-second windows of their recorded arrival time."""
     return window_texts(subscription_events(spark, base), "arrival_time", "Processing Time")
+
+
+def subscription_status(spark: SparkSession, base: str) -> DataFrame:
+    """Each user's last event and whether the subscription is active.
+
+    Of several deliveries of one event only the first to arrive counts, and
+    a late event never replaces one with a later time.
+    """
+    delivery = F.struct("arrival_seq", "user_id", "kind", "time")
+    events = subscription_events(spark, base).groupBy("event_id").agg(F.min(delivery).alias("e")).select("event_id", "e.*")
+    users = events.groupBy("user_id").agg(
+        F.max(F.struct("time", "arrival_seq", "event_id", "kind")).alias("last"),
+        F.count_if(F.col("kind") == "PaymentEvent").alias("payments"),
+        F.count_if(F.col("kind") == "CancelEvent").alias("cancellations"),
+    )
+    return users.select(
+        "user_id",
+        F.col("last.kind").eqNullSafe("PaymentEvent").alias("active"),
+        F.col("last.event_id").alias("last_event_id"),
+        F.col("last.kind").alias("last_kind"),
+        F.col("last.time").alias("last_time"),
+        "payments",
+        "cancellations",
+    )
+
+
+# The same job in SQL over a view named after the table, for cross-checks.
+SUBSCRIPTION_STATUS_SQL = (
+    "WITH e AS (SELECT * FROM subscription_events QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY arrival_seq) = 1), "
+    "n AS (SELECT *, count(*) FILTER (WHERE kind = 'PaymentEvent') OVER (PARTITION BY user_id) AS payments, "
+    "count(*) FILTER (WHERE kind = 'CancelEvent') OVER (PARTITION BY user_id) AS cancellations FROM e) "
+    "SELECT user_id, kind = 'PaymentEvent' AS active, event_id AS last_event_id, kind AS last_kind, time AS last_time, "
+    "payments, cancellations FROM n QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY time DESC, arrival_seq DESC) = 1"
+)

@@ -11,7 +11,15 @@ from tidewater.functions.records import (
     temperature_description,
     temperature_record,
 )
+from tidewater.functions.formatting import epoch_days
+from tidewater.operators.keyed_lists import resetting_history
+from tidewater.operators.ordinal import even_width
 from tidewater.plans.common import humidity_readings, temperature_readings
+from tidewater.plans.topic import humidity_messages
+from tidewater.sources.tables import read_table
+from tidewater.sources.topic import decode_messages
+
+HISTORY_RESET = 11
 
 
 def temperature_summary(spark: SparkSession, base: str) -> DataFrame:
@@ -38,3 +46,38 @@ def location_summaries(spark: SparkSession, base: str) -> DataFrame:
 
 def render_location_summaries(spark: SparkSession, base: str) -> DataFrame:
     return location_summaries(spark, base).select("source", "line_id", local_summary_record().alias("record"))
+
+
+def temperature_history(spark: SparkSession, base: str) -> DataFrame:
+    """Per location, every reading with the readings since the list was last cleared (after 11)."""
+    hist = resetting_history(
+        temperature_readings(spark, base),
+        "location",
+        ["line_id"],
+        {"history": F.struct("max", "min"), "__records": temperature_record()},
+        HISTORY_RESET,
+        even_width(read_table(spark, base, "temperature_lines", ("line_id",)), "line_id"),
+    )
+    message = F.concat(F.col("location"), F.lit(" - "), F.array_join("__records", ","))
+    return hist.select("line_id", "location", "history", message.alias("message"))
+
+
+def location_daily_climate(spark: SparkSession, base: str) -> DataFrame:
+    """Humidity of both feeds and temperature of each location and UTC day, in one row.
+
+    Bad lines and readings with a NaN or infinite number take no part.
+    """
+    finite = lambda *names: F.greatest(*[F.abs(n) for n in names], F.lit(0.0)) < float("inf")
+    humidity = humidity_readings(spark, base).unionByName(decode_messages(humidity_messages(spark, base)), allowMissingColumns=True)
+    humidity = humidity.where(F.col("valid") & finite("humidity")).select("location", "timestamp", "humidity")
+    temperature = temperature_readings(spark, base).where(F.col("valid") & finite("max", "min"))
+    both = humidity.unionByName(temperature.select("location", "timestamp", "max", "min"), allowMissingColumns=True)
+    return both.groupBy("location", epoch_days(F.col("timestamp")).alias("day")).agg(
+        F.count("humidity").alias("humidity_readings"),
+        F.avg("humidity").alias("humidity_mean"),
+        F.min("humidity").alias("humidity_min"),
+        F.max("humidity").alias("humidity_max"),
+        F.count("max").alias("temperature_readings"),
+        F.max("max").alias("temperature_max"),
+        F.min("min").alias("temperature_min"),
+    )

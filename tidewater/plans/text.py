@@ -4,9 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidewater.operators.ordinal import ROWS_PER_BUCKET, even_width
 from tidewater.operators.words import running_word_counts, tokenize, word_counts
 from tidewater.sources.tables import read_table
 
+# About how many words a line has; it only sets the size of tasks.
+WORDS_PER_LINE = 16
+
 
 def text_lines(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "text_lines", ("line_id", "line"))
@@ -24,7 +28,8 @@ def word_count(spark: SparkSession, base: str) -> DataFrame:
 
 def running_word_count(spark: SparkSession, base: str) -> DataFrame:
     """For every token in reading order, its word's count so far."""
-    counted = running_word_counts(tokenize(text_lines(spark, base)))
+    lines = text_lines(spark, base)
+    counted = running_word_counts(tokenize(lines), bucket_width=even_width(lines, "line_id", ROWS_PER_BUCKET // WORDS_PER_LINE))
     return counted.select("line_id", "position", "word", "count")
 
 

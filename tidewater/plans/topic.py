@@ -33,13 +33,12 @@ def consume_until_error(decoded: DataFrame) -> DataFrame:
     """Per partition, the readings before the partition's first end marker.
 
     An end marker is a message whose reading equals the sentinel.  The
-    per-partition first-marker table has one row per partition; adaptive
-    execution broadcasts it when its measured size is small and falls back to
-    a shuffle join otherwise.
+    table of first markers is broadcast: it has at most one row for each
+    partition of the topic, however many messages there are.
     """
     marked = decoded.withColumn("__end", is_sentinel(HUMIDITY))
     first_end = marked.where("__end").groupBy("partition").agg(F.min("offset").alias("__first_end"))
-    joined = marked.join(first_end, "partition", "left")
+    joined = marked.join(F.broadcast(first_end), "partition", "left")
     kept = joined.where(F.col("__first_end").isNull() | (F.col("offset") < F.col("__first_end")))
     return kept.select("partition", "offset", *HUMIDITY.field_names)
 

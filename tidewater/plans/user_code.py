@@ -13,12 +13,14 @@ exercised on the full tables and can be checked against the built-in jobs:
 from __future__ import annotations
 
 import re
+from operator import add
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.operators.ordinal import even_width
 from tidewater.operators.user_code import flat_map, keyed_process, rich_map, rolling_reduce, window_apply
 from tidewater.plans.deposits import deposits
 from tidewater.plans.text import text_lines
@@ -114,7 +116,7 @@ def udf_keyed_process(spark: SparkSession, base: str) -> DataFrame:
 def udf_rolling_reduce(spark: SparkSession, base: str) -> DataFrame:
     """Running total of deposit amounts per currency in arrival order (a rolling sum)."""
     df = deposits(spark, base).select("arrival_seq", "currency", F.col("amount").cast("bigint").alias("amount"))
-    return rolling_reduce(df, "currency", "arrival_seq", "amount", lambda s: s.sum(), value_type="bigint", name="running_amount")
+    return rolling_reduce(df, "currency", "arrival_seq", "amount", add, "bigint", "running_amount", True, even_width(df, "arrival_seq"))
 
 
 def window_digest(group: tuple, rows: pd.DataFrame) -> pd.DataFrame:
@@ -147,4 +149,5 @@ def udf_window_apply(spark: SparkSession, base: str) -> DataFrame:
         window_digest,
         "currency string, window_start timestamp, window_end timestamp, deposits bigint, amount_total bigint, "
         "largest int, first_arrival bigint, last_arrival bigint",
+        order=["arrival_seq"],
     )

@@ -55,13 +55,22 @@ def read_text_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     Line order inside a file is not kept by a distributed text scan; feeds
     that need an arrival order must carry it in the data (``line_id``).
     """
-    df = spark.read.text(paths)
+    df = spark.read.text(paths, lineSep="\n")
     return df.select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("line"))
 
 
+def read_text_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """``(file, line)`` rows of a folder that keeps the text of each source in ``file={name}/``.
+
+    Only U+000A ends a line.  The reader drops a byte-order mark that starts a text file.
+    """
+    lines = spark.read.schema("line string, file string").text(folder, lineSep="\n")
+    return lines.select(F.coalesce("file", F.lit("")).alias("file"), "line")
+
+
 def read_text_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Text files landing in ``folder`` as a stream of ``(file, line)`` rows."""
-    reader = spark.readStream.format("text")
+    reader = spark.readStream.format("text").option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     df = reader.load(folder)
