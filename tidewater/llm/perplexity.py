@@ -95,29 +95,29 @@ def run_probabilities(spark: SparkSession, runs: DataFrame) -> DataFrame:
     them, so that bytes common only after one context don't seem common.
     """
     shorter = lambda column, size: F.col(column).bitwiseAND(F.lit((1 << 8 * size) - 1))
-    counts = runs.where("trusted > 0").select("run", F.col("trusted").alias("c"))
+    counts = runs.select("run", "n", F.col("trusted").alias("c"))
     orders = [counts]
     for size in range(ORDER - 1, 0, -1):
-        counts = stored(spark, counts.groupBy(shorter("run", size).alias("run")).agg(F.count("*").alias("c")), "perplexity")
+        # Runs that trusted text lacks stay with a count of 0, as their probability is asked for too.
+        seen = F.sum((F.col("c") > 0).cast("long"))
+        counts = stored(spark, counts.groupBy(shorter("run", size).alias("run")).agg(seen.alias("c")), "perplexity")
         orders.insert(0, counts)
     known = None
     for size, counts in enumerate(orders, 1):
         n1, n2, n3, n4 = (x or 0 for x in counts.select(*(F.sum((F.col("c") == k).cast("long")) for k in (1, 2, 3, 4))).first())
         y = n1 / max(1, n1 + 2 * n2)
         cut = [min(k, max(0.1, k - (k + 1) * y * more / max(1, n))) for k, n, more in ((1, n1, n2), (2, n2, n3), (3, n3, n4))]
-        discount = F.when(F.col("c") == 1, cut[0]).when(F.col("c") == 2, cut[1]).otherwise(cut[2])
-        context = F.shiftrightunsigned("run", 8).alias("context")
-        contexts = counts.groupBy(context).agg(F.sum("c").alias("total"), (F.sum(discount) / F.sum("c")).alias("left"))
-        own = counts.select("run", (F.col("c") - discount).alias("kept"))
-        asked = (runs.select(shorter("run", size).alias("run")).distinct() if size < ORDER else runs.select("run", "n")).withColumn("context", context)
-        asked = asked.join(own, "run", "left").join(contexts, "context", "left")
-        if known is None:
-            below = F.lit(1 / 256)
-        else:
+        discount = F.when(F.col("c") == 0, 0.0).when(F.col("c") == 1, cut[0]).when(F.col("c") == 2, cut[1]).otherwise(cut[2])
+        asked = counts.withColumns({"context": F.shiftrightunsigned("run", 8), "cut": discount})
+        contexts = asked.where("c > 0").groupBy("context").agg(F.sum("c").alias("total"), (F.sum("cut") / F.sum("c")).alias("left"))
+        asked = asked.join(contexts, "context", "left")
+        below = F.lit(1 / 256)
+        if known is not None:
             below = F.col("below")
             asked = asked.withColumn("rest", shorter("run", size - 1)).join(known.select(F.col("run").alias("rest"), F.col("p").alias("below")), "rest")
-        p = F.coalesce(F.col("kept") / F.col("total"), F.lit(0.0)) + F.coalesce("left", F.lit(1.0)) * below
-        known = asked.select("run", *(["n"] if size == ORDER else []), p.alias("p"))
+        p = F.coalesce((F.col("c") - F.col("cut")) / F.col("total"), F.lit(0.0)) + F.coalesce("left", F.lit(1.0)) * below
+        # A written table for each order keeps the plans, and what the driver holds of them, small.
+        known = stored(spark, asked.select("run", *(["n"] if size == ORDER else []), p.alias("p")), "perplexity")
     return known.select("run", "n", F.log("p").alias("log_p"))
 
 
@@ -163,13 +163,13 @@ def text_perplexities(spark: SparkSession, docs: DataFrame, trusted: DataFrame)
     if max(last, docs.agg(F.max(F.abs("doc_id"))).first()[0] or 0) >= 1 << ID_BITS:
         # Ids may share a bit, so the bits only spare most texts the way to the exact join.
         runs = docs.join(trusted.withColumn("good", F.lit(1)), "doc_id", "left").withColumn("doc_id", F.when(F.col("good") == 1, F.col("doc_id")))
-    logs = stored(spark, run_probabilities(spark, stored(spark, count_runs(runs, bits), "perplexity")), "perplexity")
+    logs = run_probabilities(spark, stored(spark, count_runs(runs, bits), "perplexity"))
     n_runs = logs.count()
     common = logs
     if n_runs > COMMON_RUNS:
         common = logs.where(F.col("n") > logs.agg(F.percentile_approx("n", 1 - COMMON_RUNS / n_runs, 1_000_000)).first()[0])
-    common = common.select("run", "log_p").toPandas()
-    shared = spark.sparkContext.broadcast((common["run"].to_numpy(np.int64).view(np.uint64), common["log_p"].to_numpy(np.float32)))
+    common = common.select("run", "log_p").toArrow()
+    shared = spark.sparkContext.broadcast((common["run"].to_numpy().view(np.uint64), common["log_p"].to_numpy().astype(np.float32)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """One row per text with its common runs' sum, then one per text and rare run."""
