@@ -153,6 +153,25 @@ def test_late_rows_drop_under_the_watermark(spark):
     assert got == {100_000: 2, 105_000: 2}
 
 
+def test_input_after_a_flush_still_gets_its_windows(spark):
+    """Deposits made up for the test: two at 101 and 108 s, a flush, then two at 116 and 9,999 s, and a flush."""
+    landing = tempfile.mkdtemp(prefix="tidewater-flush-")
+    out = tempfile.mkdtemp(prefix="tidewater-flush-out-")
+    schema = pa.schema([("arrival_seq", pa.int64()), ("user_id", pa.string()), ("time", pa.timestamp("us", tz="UTC")),
+                        ("amount", pa.int32()), ("currency", pa.string())])
+    source = read_table_stream(spark, landing, TABLE_SCHEMAS["deposits"])
+    build, reach = streams._deposit_report, streams.DEPOSIT_REACH
+    for seconds, windows in (([101, 108], {100_000, 105_000}), ([116, 9_999], {100_000, 105_000, 115_000, 9_995_000})):
+        rows = [{"arrival_seq": s, "user_id": "u", "time": pd.Timestamp(s, unit="s", tz="UTC"), "amount": s, "currency": "USD"}
+                for s in seconds]
+        pq.write_table(pa.Table.from_pylist(rows, schema=schema), os.path.join(landing, f"b{seconds[0]}.parquet"))
+        query = jobs.start_windowed_report(spark, source, out, build)
+        finish(query)
+        jobs.flush_open_windows(spark, query, source, out, "time", build, reach)
+        got = read_output(spark, out).select("window_start", "deposit_count").collect()
+        assert sorted(map(tuple, got)) == [(w, 1) for w in sorted(windows)]
+
+
 def test_late_deposit_rows_names_the_dropped_rows(spark):
     rows = deposits.late_deposit_rows(spark, data_dir(BASE)).collect()
     assert all(r["window_end"] <= r["watermark"] for r in rows)

@@ -8,6 +8,8 @@ unbounded against landing folders or topics in production.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.plans.deposits import WATERMARK_DELAY, tumbling_report
@@ -17,6 +19,10 @@ from tidewater.sources.tables import TABLE_SCHEMAS, is_folder, read_table_stream
 from tidewater.streaming import jobs
 from tidewater.streaming.runner import finish, read_output
 
+#: Window size plus twice the watermark delay of the two windowed reports.
+DEPOSIT_REACH = timedelta(seconds=5, milliseconds=6)
+SUBSCRIPTION_REACH = timedelta(seconds=25)
+
 
 def table_stream(spark: SparkSession, base: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Table ``table`` of folder ``base`` as a file stream with its fixed schema.
@@ -94,10 +100,11 @@ def window_join_stream(spark: SparkSession, base: str) -> DataFrame:
     return read_output(spark, out)
 
 
-def _bounded_window_report(spark: SparkSession, rows: DataFrame, job: str, build) -> DataFrame:
+def _bounded_window_report(spark: SparkSession, rows: DataFrame, job: str, build, reach: timedelta) -> DataFrame:
     out = run_folder(spark, job)
-    finish(jobs.start_windowed_report(spark, rows, out, build))
-    jobs.flush_open_windows(spark, rows, out, "time", build)
+    query = jobs.start_windowed_report(spark, rows, out, build)
+    finish(query)
+    jobs.flush_open_windows(spark, query, rows, out, "time", build, reach)
     return read_output(spark, out)
 
 
@@ -111,12 +118,12 @@ def _subscription_report(rows: DataFrame) -> DataFrame:
 
 def deposit_tumbling_windows_stream(spark: SparkSession, base: str) -> DataFrame:
     rows = table_stream(spark, base, "deposits")
-    return _bounded_window_report(spark, rows, "deposit_tumbling_windows_stream", _deposit_report)
+    return _bounded_window_report(spark, rows, "deposit_tumbling_windows_stream", _deposit_report, DEPOSIT_REACH)
 
 
 def subscription_windows_stream(spark: SparkSession, base: str) -> DataFrame:
     rows = table_stream(spark, base, "subscription_events")
-    return _bounded_window_report(spark, rows, "subscription_windows_stream", _subscription_report)
+    return _bounded_window_report(spark, rows, "subscription_windows_stream", _subscription_report, SUBSCRIPTION_REACH)
 
 
 def subscription_processing_time_live(spark: SparkSession, base: str) -> DataFrame:

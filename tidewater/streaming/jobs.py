@@ -9,6 +9,8 @@ The ``*_result`` readers return what a job has committed so far.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -219,14 +221,20 @@ def start_windowed_report(
     return start_file_sink(build(combined), out, available_now)
 
 
-def flush_open_windows(spark: SparkSession, rows: DataFrame, out: str, time: str, build) -> None:
-    """Signal end of input and emit every window that was still open.
+def flush_open_windows(
+    spark: SparkSession, query: StreamingQuery, rows: DataFrame, out: str, time: str, build, reach: timedelta
+) -> None:
+    """Signal end of input after the finished run ``query`` and emit every window that was still open.
 
-    The marker moves the watermark past every real window, and the run's
-    closing no-data batch evicts and writes them.  Markers never reach the
-    output.
+    ``reach`` is the window size plus twice the watermark delay.  The marker
+    stands so far beyond the latest event, which closes that event's windows
+    and no later ones: input that arrives afterwards still gets its windows.
+    Markers never reach the output.
     """
-    from tidewater.streaming.runner import finish, mark_end_of_input
+    from tidewater.streaming.runner import finish, latest_event_millis, mark_end_of_input
 
-    mark_end_of_input(spark, rows.schema, out, time)
+    latest = latest_event_millis(query)
+    if latest is None:
+        return
+    mark_end_of_input(spark, rows.schema, out, time, latest + reach // timedelta(milliseconds=1))
     finish(start_windowed_report(spark, rows, out, build))

@@ -13,6 +13,7 @@ trigger until stopped.
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 DEFAULT_TRIGGER = "1 second"
+_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)  # also the watermark of a stream that saw no row
 
 
 def data_path(out: str) -> str:
@@ -95,8 +97,6 @@ def write_batch(batch: DataFrame, path: str, batch_id: int) -> None:
 
 END_FLAG = "__end_of_input"
 END_MARKERS = "end_markers"
-# Event time carried by end-of-input markers: late enough to close any real window.
-END_OF_TIME = "9000-01-01 00:00:00"
 
 
 def with_end_markers(spark: SparkSession, rows: DataFrame, out: str) -> DataFrame:
@@ -105,7 +105,7 @@ def with_end_markers(spark: SparkSession, rows: DataFrame, out: str) -> DataFram
     Windowed aggregations in append mode only emit a window once the
     watermark passes its end, so the last windows of a bounded input would
     wait forever.  ``mark_end_of_input`` drops one marker row whose event
-    time lies far in the future; put the watermark on the combined stream
+    time lies just beyond the last window; put the watermark on the combined stream
     with ``watermarked``, which filters the markers out right after it, and
     the next runs emit every window that was still open.
     """
@@ -128,15 +128,22 @@ def watermarked(rows: DataFrame, time: str, delay: str) -> DataFrame:
     rows = rows.withWatermark(time, delay)
     if END_FLAG not in rows.columns:
         return rows
-    keep = ~F.col(END_FLAG) | (F.col(time) < F.to_timestamp(F.lit(END_OF_TIME)))
+    keep = ~F.col(END_FLAG) | F.col(time).isNull()  # a marker always has a time
     return rows.where(keep).drop(END_FLAG)
 
 
-def mark_end_of_input(spark: SparkSession, schema: StructType, out: str, time: str) -> None:
-    """Write one end-of-input marker row (all nulls but ``time`` and the flag)."""
+def latest_event_millis(query: StreamingQuery) -> int | None:
+    """The latest event time, or at least watermark, that a run saw, in epoch milliseconds; None without rows."""
+    seen = [p.eventTime.get(k) for p in query.recentProgress for k in ("max", "watermark")]
+    latest = max((datetime.fromisoformat(t) for t in seen if t), default=_EPOCH)
+    return None if latest == _EPOCH else (latest - _EPOCH) // timedelta(milliseconds=1)
+
+
+def mark_end_of_input(spark: SparkSession, schema: StructType, out: str, time: str, millis: int) -> None:
+    """Write one end-of-input marker row: all nulls but the flag and ``time``, which is ``millis``."""
     fields = {f.name: None for f in schema.fields}
     marker = spark.createDataFrame([tuple(fields.values())], schema)
-    marker = marker.withColumn(time, F.to_timestamp(F.lit(END_OF_TIME))).withColumn(END_FLAG, F.lit(True))
+    marker = marker.withColumn(time, F.timestamp_millis(F.lit(millis))).withColumn(END_FLAG, F.lit(True))
     marker.coalesce(1).write.mode("append").parquet(f"{out}/{END_MARKERS}")
 
 
