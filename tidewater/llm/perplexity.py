@@ -48,7 +48,7 @@ def _runs(part: TextSlice) -> np.ndarray:
             at = begins + k
             at = at[at < len(data)]
             before[at[np.searchsorted(part.offsets, at, side="right") - 1 == np.searchsorted(part.offsets, at - k, side="right") - 1]] = 0x0A
-        runs |= before << np.uint64(8 * back)
+        runs |= np.left_shift(before, np.uint64(8 * back), out=before)
     return runs
 
 
@@ -61,7 +61,9 @@ def count_runs(docs: DataFrame, trusted: np.ndarray) -> DataFrame:
 
         def add(runs: np.ndarray, mine: int) -> None:
             nonlocal keys, sums
-            own, n = np.unique(runs, return_counts=True)
+            runs.sort()
+            starts = np.flatnonzero(np.concatenate([[len(runs) > 0], runs[1:] != runs[:-1]]))
+            own, n = runs[starts], np.diff(starts, append=len(runs))
             both, at = np.unique(np.concatenate([keys, own]), return_inverse=True)
             new = np.zeros((len(both), 2), dtype=np.int64)
             new[at[: len(keys)]] = sums
@@ -73,7 +75,7 @@ def count_runs(docs: DataFrame, trusted: np.ndarray) -> DataFrame:
             good = in_bits(places.value, ids) & batch.column("doc_id").is_valid().to_numpy(zero_copy_only=False)
             for mine in (0, 1):
                 texts = batch.column("text").filter(pa.array(good == bool(mine)))
-                for part in text_slices(texts, 4 << 20):
+                for part in text_slices(texts):
                     add(_runs(part), mine)
             if len(keys) > 1_000_000:
                 yield emit(keys, sums)
