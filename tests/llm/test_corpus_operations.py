@@ -156,6 +156,28 @@ def test_near_copies(spark, docs, none):
     assert near_copies.near_copy_groups(spark, none).count() == 0
 
 
+def test_near_copies_linked_through_one_text_only(spark):
+    """In each family the last text is a near copy of the second one alone, which is a near copy of the popular first one."""
+
+    def changed(text: list[str], places: range) -> list[str]:
+        return [f"new{i}" if i in places else word for i, word in enumerate(text)]
+
+    def alike(a: list[str], b: list[str]) -> float:
+        x, y = ({tuple(t[i : i + 5]) for i in range(len(t) - 4)} for t in (a, b))
+        return len(x & y) / len(x | y)
+
+    rows = []
+    for k in range(60):
+        first = words(5000 + k, 404)
+        second = changed(first, range(10, 30, 10))
+        last = changed(second, range(40, 120, 10))
+        family = [first, second, *(changed(first, range(i, i + 1)) for i in (200, 250, 300, 350)), last]
+        assert [alike(t, last) >= 0.8 for t in family] == [False, True, False, False, False, False, True]
+        rows += [(10 * k + i, " ".join(t)) for i, t in enumerate(family)]
+    groups = near_copies.near_copy_groups(spark, spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["group_id"] for r in groups} == {i: i // 10 * 10 for i, _ in rows}
+
+
 def test_connected_groups(spark):
     links = spark.createDataFrame([(9, 8), (8, 7), (7, 6), (1, 2), (2, 3), (3, 1), (5, 9), (4, 4)], "a long, b long")
     assert {r["member"]: r["root"] for r in near_copies.connected(spark, links).collect()}.items() >= {9: 5, 8: 5, 7: 5, 6: 5, 2: 1, 3: 1}.items()

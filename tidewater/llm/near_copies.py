@@ -27,8 +27,10 @@ SIMILARITY = 0.8
 BANDS, ROWS = 24, 5
 _PARTS = BANDS * ROWS
 _SALTS = 16
-#: Share of equal components above which a pair is compared exactly, and above which two texts count as one.
-LIKELY, CLOSE = 0.68, 0.95
+#: Texts of a band up to which they are compared in one cell.
+_CELL = 512
+#: Share of equal components above which a pair is compared exactly.
+LIKELY = 0.68
 
 
 def weighted_shingles(part: TextSlice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -134,43 +136,45 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["leader", "code", "similarity"])
 
 
-def _likely_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs within a band whose signatures agree enough; rows come by band.
+def _likely_partners(most: int):
+    """For each asking text of a cell, the texts of other groups whose signatures agree best.
 
-    Texts whose signatures hardly differ are followed up as one, so a group of
-    close copies gives a pair for each member and not for each two.
+    Rows come by cell.  One partner more than ``most`` shows that there are others.
     """
-    held: list[tuple] = []
-
-    def finish(rows: list[tuple]) -> list[tuple[int, int]]:
-        codes, pairs = [r[1] for r in rows], []
-        signs = np.frombuffer(b"".join(r[2] for r in rows), dtype=np.uint16).reshape(-1, _PARTS)
-        heads = np.zeros(len(rows), dtype=np.int64)
-        n = 0
-        for i in range(len(rows)):
-            agreed = (signs[heads[:n]] == signs[i]).mean(axis=1)
-            near = heads[:n][agreed >= LIKELY]
-            if len(near) and agreed.max() >= CLOSE:
-                near = heads[:n][[agreed.argmax()]]
-            else:
-                heads[n] = i
-                n += 1
-            pairs += [(codes[j], codes[i]) for j in near.tolist()]
-        return pairs
-
-    def emit(pairs: list[tuple[int, int]]) -> pa.RecordBatch:
-        columns = zip(*pairs, strict=True) if pairs else [()] * 2
-        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["leader", "code"])
 
-    for batch in batches:
-        pairs = []
-        for row in zip(*(batch.column(n).to_pylist() for n in ("band", "code", "signature")), strict=True):
-            if held and held[0][0] != row[0]:
-                pairs += finish(held)
-                held = []
-            held.append(row)
-        yield emit(pairs)
-    yield emit(finish(held) if held else [])
+    def finish(parts: list[tuple[np.ndarray, ...]]) -> Iterator[tuple[np.ndarray, ...]]:
+        code, root, asks, signs = (np.concatenate(c) if len(parts) > 1 else c[0] for c in zip(*parts, strict=True))
+        held = np.flatnonzero(~asks)
+        others, roots, signs_held = code[held], root[held], signs[held]
+        for i in np.flatnonzero(asks):
+            agreed = np.count_nonzero(signs_held == signs[i], axis=1)
+            near = np.flatnonzero((agreed >= LIKELY * _PARTS) & (roots != root[i]))
+            if len(near) > most + 1:
+                near = near[np.lexsort((others[near], -agreed[near]))[: most + 1]]
+            yield np.full(len(near), code[i]), others[near], agreed[near]
+
+    def partners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def emit(found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+            columns = [np.concatenate(c) for c in zip(*found, strict=True)] if found else [np.zeros(0, dtype=np.int64)] * 3
+            return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["code", "partner", "agreed"])
+
+        now, held = None, []
+        for batch in batches:
+            if not len(batch):
+                continue
+            cell, *columns = (batch.column(n).to_numpy(zero_copy_only=False) for n in ("cell", "code", "root", "asks"))
+            columns.append(np.frombuffer(b"".join(batch.column("signature").to_pylist()), dtype=np.uint16).reshape(-1, _PARTS))
+            found, starts = [], [0, *(np.flatnonzero(np.diff(cell)) + 1)]
+            for at, end in zip(starts, [*starts[1:], len(cell)], strict=True):
+                if held and cell[at] != now:
+                    found += finish(held)
+                    held = []
+                now = cell[at]
+                held.append(tuple(c[at:end] for c in columns))
+            yield emit(found)
+        yield emit([*finish(held)] if held else [])
+
+    return partners
 
 
 def _compared(docs: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -212,13 +216,56 @@ def connected(spark: SparkSession, links: DataFrame) -> DataFrame:
         state = now
 
 
+def _joined_groups(spark: SparkSession, docs: DataFrame, members: DataFrame, signs: DataFrame, compared: DataFrame) -> DataFrame:
+    """Connected groups ``member, root`` once no band holds a likely pair of two groups that wasn't compared.
+
+    ``members`` has each ``band, leader, code``.  Texts outside their leader's
+    group look for partners among all texts of the band that are in another
+    group.  Each is compared with its likeliest partners first; as long as
+    some have more, the next round takes more of them.  Texts that have been
+    joined meanwhile need no further comparison, so a large group costs a few
+    pairs for each member and not one for each two.  A large band is dealt
+    out as a square of cells, in which every two of its texts meet.
+    """
+    alike = lambda df: df.where(F.col("similarity") >= SIMILARITY).select(F.col("leader").alias("a"), F.col("code").alias("b"))
+    pair = lambda a, b: (F.greatest(a, b).alias("leader"), F.least(a, b).alias("code"))
+    groups, tried, asking, most = connected(spark, alike(compared)), compared.select(*pair("leader", "code")), None, 16
+    while asking is None or not asking.isEmpty():
+        placed = members.join(groups.withColumnRenamed("member", "code"), "code", "left").withColumn("root", F.coalesce("root", "code"))
+        main = F.max(F.when(F.col("code") == F.col("leader"), F.col("root"))).alias("main")
+        mixed = placed.groupBy("band").agg(main, F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high"))
+        placed = placed.join(mixed.where("n > 2 and low <> high").select("band", "main", "n"), "band")
+        asks = F.col("root") != F.col("main")
+        if asking is not None:
+            placed = placed.join(asking.withColumn("again", F.lit(True)), "code", "left")
+            asks = asks & F.col("again").isNotNull()
+        side = F.least(F.lit(_SALTS), F.ceil(F.col("n") / _CELL)).cast("int")
+        own, each = F.pmod(F.xxhash64("code"), F.col("side")).cast("int"), F.sequence(F.lit(0), F.col("side") - 1)
+        cell = lambda row, column, asks: F.struct(F.xxhash64("band", row, column).alias("cell"), F.lit(asks).alias("asks"))
+        cells = F.concat(F.transform(each, lambda k: cell(k, own, False)), F.transform(F.when(asks, each).otherwise(F.array().cast("array<int>")), lambda k: cell(own, k, True)))
+        cells = placed.withColumn("side", side).join(signs, "code").select("code", "root", "signature", F.inline(cells))
+        cells = cells.repartition("cell").sortWithinPartitions("cell")
+        found = cells.mapInArrow(_likely_partners(most), "code long, partner long, agreed long").distinct()
+        rank = F.row_number().over(Window.partitionBy("code").orderBy(F.desc("agreed"), "partner"))
+        found = stored(spark, found.withColumn("rank", rank).where(F.col("rank") <= most + 1), "near_copies")
+        asking = found.where(F.col("rank") > most).select("code")
+        pairs = found.where(F.col("rank") <= most).select(*pair("code", "partner")).distinct().join(tried, ["leader", "code"], "left_anti")
+        pairs = stored(spark, pairs, "near_copies")
+        tried = tried.union(pairs)
+        links = alike(stored(spark, _compared(docs, pairs), "near_copies")) if not pairs.isEmpty() else None
+        if links is not None and not links.isEmpty():
+            groups = connected(spark, links.union(groups.select("member", "root")))
+        most *= 16
+    return groups
+
+
 def near_copy_groups(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """One row per document with the smallest id of its group of near copies: ``doc_id, group_id, kept``.
 
     Equal texts form one node.  In every band each candidate is compared with
     the one that shares most bands with others; those unlike it are compared
-    with each other where their signatures agree enough.  Texts without words are near copies
-    only of equal texts.  Rows with equal ids are kept or dropped together.
+    with all others of the band where their signatures agree enough.  Texts
+    without words are near copies only of equal texts.  Rows with equal ids are kept or dropped together.
     """
     ship_library(spark)
     signed = stored(spark, docs.select("doc_id", "text").mapInArrow(_sign, "doc_id long, code long, bands array<long>, signature binary"), "near_copies")
@@ -227,18 +274,14 @@ def near_copy_groups(spark: SparkSession, docs: DataFrame) -> DataFrame:
     entries = stored(spark, entries, "near_copies")
     popular = entries.groupBy("code").agg(F.sum("n").alias("weight"))
     entries = stored(spark, entries.drop("n").join(popular, "code"), "near_copies")
-    leaders = entries.groupBy("band").agg(F.max_by("code", F.struct("weight", "code")).alias("leader"))
+    leaders = stored(spark, entries.groupBy("band").agg(F.max_by("code", F.struct("weight", "code")).alias("leader")), "near_copies")
     led = stored(spark, entries.join(leaders, "band").where("code <> leader").select("band", "leader", "code"), "near_copies")
     compared = stored(spark, _compared(docs, led.select("leader", "code").distinct()), "near_copies")
-    unlike = led.join(compared.where(F.col("similarity") < SIMILARITY).select("leader", "code"), ["leader", "code"]).select("band", "code")
-    unlike = unlike.join(unlike.groupBy("band").count().where("count > 1"), "band")
     signs = signed.where("bands is not null").select("code", "signature").dropDuplicates(["code"])
-    unlike = unlike.join(signs, "code").select("band", "code", "signature").repartition("band").sortWithinPartitions("band", "code")
-    pairs = stored(spark, unlike.mapInArrow(_likely_pairs, "leader long, code long").distinct(), "near_copies")
-    compared = compared.union(stored(spark, _compared(docs, pairs), "near_copies"))
-    links = compared.where(F.col("similarity") >= SIMILARITY).select(F.col("leader").alias("a"), F.col("code").alias("b"))
+    members = led.union(leaders.select("band", "leader", F.col("leader").alias("code")))
+    groups = _joined_groups(spark, docs, members, signs, compared)
     nodes = signed.groupBy("code").agg(F.min("doc_id").alias("first"))
-    nodes = nodes.join(connected(spark, links), F.col("code") == F.col("member"), "left").select("code", "first", F.coalesce("root", "code").alias("root"))
+    nodes = nodes.join(groups, F.col("code") == F.col("member"), "left").select("code", "first", F.coalesce("root", "code").alias("root"))
     nodes = nodes.join(nodes.groupBy("root").agg(F.min("first").alias("group_id")), "root").select("code", "group_id")
     return signed.select("doc_id", "code").join(nodes, "code").select("doc_id", "group_id", F.col("doc_id").eqNullSafe(F.col("group_id")).alias("kept"))
 
