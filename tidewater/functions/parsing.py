@@ -26,22 +26,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Characters stripped from both ends of every field: U+0000 through U+0020.
-_EDGE_CONTROLS = r"\A[\x00-\x20]+|[\x00-\x20]+\z"
+_EDGE_CONTROLS = "".join(map(chr, range(0x21)))
 _INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
 _DECIMAL_TEXT = r"\A[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[fFdD]?)\z"
-_TYPE_SUFFIX = r"[fFdD]\z"
+_TYPE_SUFFIX = "fFdD"
 
 SENTINEL_TEXT = "error reading"
 
 
 def comma_fields(line: Column) -> Column:
     """Split on every comma and drop empty trailing fields (JVM ``split`` rules)."""
-    return F.split(F.regexp_replace(line, r",+\z", ""), ",", -1)
+    return F.split(F.rtrim(line, F.lit(",")), ",", -1)
 
 
 def strip_edges(text: Column) -> Column:
     """Remove characters U+0000-U+0020 from both ends."""
-    return F.regexp_replace(text, _EDGE_CONTROLS, "")
+    return F.btrim(text, F.lit(_EDGE_CONTROLS))
 
 
 def parse_long(text: Column) -> Column:
@@ -58,7 +58,7 @@ def parse_double(text: Column) -> Column:
     """Decimal or exponent number (``NaN``/``Infinity`` accepted), or null."""
     return F.when(
         text.rlike(_DECIMAL_TEXT),
-        F.regexp_replace(text, _TYPE_SUFFIX, "").try_cast("double"),
+        F.rtrim(text, F.lit(_TYPE_SUFFIX)).try_cast("double"),
     )
 
 

@@ -41,7 +41,10 @@ def resetting_history(
     so_far = (
         Window.partitionBy(key, "block").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    return numbered.select("*", *[F.collect_list(expr).over(so_far).alias(name) for name, expr in items.items()])
+    # Items are worked out once per row, ahead of the window.
+    numbered = numbered.withColumns({f"__{name}": expr for name, expr in items.items()})
+    lists = [F.collect_list(f"__{name}").over(so_far).alias(name) for name in items]
+    return numbered.select("*", *lists).drop(*[f"__{name}" for name in items])
 
 
 def history_snapshot(
