@@ -16,6 +16,7 @@ from tidewater.operators.alerts import alert_episodes
 from tidewater.operators.joins import tumbling_window_join
 from tidewater.operators.windows import session_totals
 from tidewater.plans import feeds, summaries
+from tidewater.sources import tables
 
 
 @pytest.mark.parametrize("name", ["sf0.001", "odd"])
@@ -92,3 +93,15 @@ def test_far_times_meet_in_the_stream_join(spark, tmp_path):
     pairs = tumbling_window_join(rows, rows, "u", "t", "t", 10_000)
     pairs.writeStream.option("checkpointLocation", f"{tmp_path}/state").trigger(availableNow=True).start(f"{tmp_path}/out").awaitTermination()
     assert sorted(r["window_start"] for r in spark.read.parquet(f"{tmp_path}/out").collect()) == [far, far + 50_000]
+
+
+def test_byte_order_marks_that_start_files_stay_in_their_lines(spark, tmp_path, monkeypatch):
+    """Purchase lines made up for the test; a line that begins with the mark is a bad one."""
+    texts = {"a": "\ufeff5,7,9", "b": "\ufeff5,7,9\n5,7,9\n", "c": "5,7,9\n\ufeff5,7,9", "d": "\ufeff\n", "e": ""}
+    for name, text in texts.items():
+        (tmp_path / f"file={name}").mkdir()
+        (tmp_path / f"file={name}" / "part.txt").write_text(text, encoding="utf-8")
+    for few in (1000, 1):
+        monkeypatch.setattr(tables, "_FEW", few)
+        got = {r["file"]: (r["lines"], r["bad_lines"]) for r in feeds.ingest_text_folders(spark, {"purchase": str(tmp_path)}).collect()}
+        assert got == {"a": (1, 1), "b": (2, 1), "c": (2, 1), "d": (1, 1)}

@@ -5,16 +5,19 @@ from __future__ import annotations
 import os
 import tempfile
 import time
+from functools import partial
 
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from conftest import data_dir
+from pyspark.sql import functions as F
 
 from tidewater.plans import activity, deposits, feeds, humidity, streams, subscriptions, text, topic
 from tidewater.sources.tables import TABLE_SCHEMAS, read_table_stream
 from tidewater.streaming import jobs
+from tidewater.streaming.carried import GENERATION, KeyedTable
 from tidewater.streaming.runner import finish, read_output
 
 BASE = "sf0.001"
@@ -125,6 +128,28 @@ def test_word_count_stream_restart(spark):
     same_bag(text.word_count(spark, data_dir(BASE)), jobs.word_count_result(spark, out))
 
 
+def test_processing_time_windows_follow_the_clock(spark):
+    """With the recorded arrival as clock, the live job gives the windows of the replayed one."""
+    start = partial(jobs.start_processing_time_windows, clock=F.col("arrival_time"))
+    out = _restarted(spark, "subscription_events", "arrival_time", start)
+    expected = subscriptions.subscription_processing_time_windows(spark, data_dir(BASE))
+    same_bag(expected, jobs.processing_time_result(spark, out))
+
+
+def test_keyed_table_keeps_the_latest_rows_in_few_files(spark, tmp_path):
+    """Forty micro-batches made up for the test; every fifth runs twice, the first time with a wrong row."""
+    table, latest = KeyedTable(str(tmp_path), ["k"], "k string, n bigint"), {}
+    for batch in range(2 * GENERATION + 5):
+        assert dict(map(tuple, table.before(spark, batch).collect())) == latest
+        changed = {f"k{batch % 7}": batch, None: -batch}
+        if batch % 5 == 0:
+            table.update(spark.createDataFrame([("k1", 999)], "k string, n bigint"), batch)
+            assert dict(map(tuple, table.before(spark, batch).collect())) == latest
+        table.update(spark.createDataFrame(list(changed.items()), "k string, n bigint"), batch)
+        latest |= changed
+    assert len([p for p in tmp_path.rglob("*") if p.name == "_SUCCESS"]) <= 2 * GENERATION + 2
+
+
 def test_late_rows_drop_under_the_watermark(spark):
     """Micro-batches [101, 108], [102], [103, 106], [999] with 5 s windows and no delay."""
     landing = tempfile.mkdtemp(prefix="tidewater-late-")

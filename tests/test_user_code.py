@@ -7,6 +7,7 @@ import math
 import pandas as pd
 import pytest
 from conftest import data_dir
+from pyspark import TaskContext
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -96,6 +97,27 @@ def test_keyed_process_state_clears(spark):
     assert [got[i] for i in range(9)] == [1, 2, 3, 1, 2, 3, 1, 2, 3]
 
 
+def test_keyed_process_splits_a_hot_key_with_mergeable_states(spark):
+    """Made-up rows for the test: the best value so far and its place, with a null key and a cleared state beside it."""
+    df = spark.range(3000).selectExpr("if(id % 100 = 7, null, 'hot') AS k", "id AS seq", "(id * 7919) % 3001 AS v")
+
+    def step(key, rows: pd.DataFrame, state):
+        out = []
+        for seq, v in zip(rows["seq"].tolist(), rows["v"].tolist()):
+            state = max(state or [-1, 0], [v, seq])
+            out.append((seq, state[1], TaskContext.get().partitionId()))
+        return pd.DataFrame(out, columns=["seq", "best", "task"]), state
+
+    merge = lambda a, b: max(a or [-1, 0], b or [-1, 0])
+    schema = "seq bigint, best bigint, task int"
+    plain = {r["seq"]: r["best"] for r in keyed_process(df, "k", ["seq"], step, schema).collect()}
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)  # so few rows would all go to one task
+    split = keyed_process(df, "k", ["seq"], step, schema, merge, bucket_width=200).collect()
+    assert {r["seq"]: r["best"] for r in split} == plain and len(split) == 3000
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len({r["task"] for r in split if r["seq"] % 100 != 7}) > 1
+
+
 def test_rolling_reduce_of_any_function_keeps_nan(spark):
     rows = [("a", 1, 8.0), ("a", 2, 3.0), ("a", 40, 1.0), (None, 3, 2.0), (None, 50, float("nan")), (None, 90, 1.0)]
     df = spark.createDataFrame(rows, "k string, seq long, v double")

@@ -22,7 +22,7 @@ from itertools import accumulate
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -113,7 +113,15 @@ def rich_map(
 KeyedFn = Callable[[object, pd.DataFrame, object], tuple[pd.DataFrame | None, object]]
 
 
-def keyed_process(df: DataFrame, key: str, order: Sequence[str], fn: KeyedFn, schema: str) -> DataFrame:
+def keyed_process(
+    df: DataFrame,
+    key: str,
+    order: Sequence[str],
+    fn: KeyedFn,
+    schema: str,
+    merge: Callable[[object, object], object] | None = None,
+    bucket_width: int = DEFAULT_BUCKET_WIDTH,
+) -> DataFrame:
     """Run ``fn(key, rows, state) -> (output, new_state)`` per key in arrival order.
 
     ``rows`` are consecutive rows of one key in ``order``; ``state`` is what
@@ -124,29 +132,86 @@ def keyed_process(df: DataFrame, key: str, order: Sequence[str], fn: KeyedFn, sc
     partition, then streamed through in Arrow batches, so memory holds one
     batch and one state at a time even for a hot key.  On a stream Spark's
     state store keeps each key's state between micro-batches and checkpoints.
+
+    ``merge(a, b)`` makes a hot key of a table parallel.  It must return the
+    state after some rows that left state ``a`` and further rows that, begun
+    without a state, left ``b``; either may be ``None``.  A key's rows are then
+    cut into ranges of the integer column ``order[0]``, ``bucket_width`` wide,
+    which pass through ``fn`` twice: once for the states they leave and once,
+    from the merged state of the ranges before, for the output.  That state
+    travels with each row of its range, so it should be small.
     """
     ship_library(df.sparkSession)
     order = list(order)
     if df.isStreaming:
         return _keyed_process_stream(df, key, order, fn, schema)
+    if merge:
+        return _keyed_process_ranges(df, key, order, fn, schema, merge, bucket_width)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current, state = object(), None
-        for batch in batches:
-            starts = batch[key].ne(batch[key].shift()).to_numpy()
-            starts[0] = True
-            bounds = list(batch.index[starts]) + [len(batch)]
-            for lo, hi in zip(bounds[:-1], bounds[1:]):
-                rows = batch.iloc[lo:hi]
-                k = rows[key].iloc[0]
-                if not (k == current or (pd.isna(k) and _is_na(current))):
-                    current, state = k, None
-                out, state = fn(k, rows.reset_index(drop=True), state)
-                if out is not None and len(out):
-                    yield out
-
-    arranged = df.repartition(key).sortWithinPartitions(key, *order)
-    return _map_batches(arranged, schema, run)
+        state = None
+        for rows, new in _runs(batches, key):
+            out, state = fn(rows[key].iloc[0], rows, None if new else state)
+            if out is not None and len(out):
+                yield out
+
+    return _map_batches(df.repartition(key).sortWithinPartitions(key, *order), schema, run)
+
+
+def _runs(batches: Iterator[pd.DataFrame], column: str) -> Iterator[tuple[pd.DataFrame, bool]]:
+    """Consecutive rows with one value of ``column``, and whether that value begins with them."""
+    current = object()
+    for batch in batches:
+        starts = batch[column].ne(batch[column].shift()).to_numpy()
+        starts[0] = True
+        bounds = [*batch.index[starts], len(batch)]
+        for lo, hi in zip(bounds[:-1], bounds[1:]):
+            rows = batch.iloc[lo:hi].reset_index(drop=True)
+            value = rows[column].iloc[0]
+            new = not (_is_na(value) and _is_na(current) or value is not pd.NA and value == current)
+            current = value
+            yield rows, new
+
+
+def _piece(key: str, bucket: Column) -> Column:
+    """A text for each key and range; a null key differs from every text."""
+    return F.concat_ws(":", bucket.cast("string"), F.col(key).isNull().cast("string"), F.col(key).cast("string"))
+
+
+def _keyed_process_ranges(
+    df: DataFrame, key: str, order: list[str], fn: KeyedFn, schema: str, merge: Callable, bucket_width: int
+) -> DataFrame:
+    columns, bucket = df.columns, F.expr(f"`{order[0]}` div {bucket_width}L")
+    pieces = df.withColumns({"__range": bucket, "__piece": _piece(key, bucket)})
+
+    def leave(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        state = last = None
+        for rows, new in _runs(batches, "__piece"):
+            if new and last is not None:
+                yield last.assign(__state=json.dumps(state))
+            last = rows[[key, "__range", "__piece"]].tail(1)
+            _, state = fn(rows[key].iloc[0], rows[columns], None if new else state)
+        if last is not None:
+            yield last.assign(__state=json.dumps(state))
+
+    left = f"`{key}` {df.schema[key].dataType.simpleString()}, __range bigint, __piece string, __state string"
+    left = _map_batches(pieces.repartition("__piece").sortWithinPartitions("__piece", *order), left, leave)
+    join_up = lambda a, b: json.dumps(merge(json.loads(a), json.loads(b)))
+    merged = rolling_reduce(left, key, "__range", "__state", join_up, "string", "__merged")
+    before = F.lag("__merged").over(Window.partitionBy(key).orderBy("__range"))
+    begun = pieces.join(merged.select("__piece", before.alias("__start")), "__piece")
+
+    def resume(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        state = None
+        for rows, new in _runs(batches, "__piece"):
+            if new:
+                start = rows["__start"].iloc[0]
+                state = None if _is_na(start) else json.loads(start)
+            out, state = fn(rows[key].iloc[0], rows[columns], state)
+            if out is not None and len(out):
+                yield out
+
+    return _map_batches(begun.repartition("__piece").sortWithinPartitions("__piece", *order), schema, resume)
 
 
 def _is_na(x) -> bool:
@@ -208,8 +273,7 @@ def rolling_reduce(
         return keyed_process(df, key, [order], fold, schema)
 
     bucket = F.expr(f"`{order}` div {bucket_width}L")
-    piece = F.concat_ws(":", bucket.cast("string"), F.col(key).isNull().cast("string"), F.col(key).cast("string"))
-    folded = keyed_process(df.withColumn("__piece", piece), "__piece", [order], fold, f"{schema}, __piece string")
+    folded = keyed_process(df.withColumn("__piece", _piece(key, bucket)), "__piece", [order], fold, f"{schema}, __piece string")
     totals = folded.groupBy(key, bucket.alias("__bucket"), "__piece").agg(F.max_by(F.struct(name), order).alias("__t"))
     totals = totals.select(key, "__bucket", "__piece", F.col(f"__t.{name}").alias(value))
 

@@ -128,11 +128,6 @@ def subscription_windows_stream(spark: SparkSession, base: str) -> DataFrame:
 
 def subscription_processing_time_live(spark: SparkSession, base: str) -> DataFrame:
     """Per user, windows of the wall-clock time at which the job saw each event (latest state)."""
-    from pyspark.sql import Window
-    from pyspark.sql import functions as F
-
     out = run_folder(spark, "subscription_processing_time_live")
     finish(jobs.start_processing_time_windows(table_stream(spark, base, "subscription_events"), out))
-    updates = spark.read.parquet(f"{out}/updates")
-    latest = Window.partitionBy("user_id", "window_start").orderBy(F.col("batch").desc())
-    return updates.withColumn("__rn", F.row_number().over(latest)).where("__rn = 1").drop("__rn", "batch")
+    return jobs.processing_time_result(spark, out)

@@ -107,10 +107,15 @@ def count_deposits(currency, rows: pd.DataFrame, state):
     return out, {"seen": seen + len(rows)}
 
 
+def add_counts(before, after):
+    """The count after the rows of two states of ``count_deposits``."""
+    return {"seen": sum(state["seen"] for state in (before, after) if state)}
+
+
 def udf_keyed_process(spark: SparkSession, base: str) -> DataFrame:
     """Per-currency running deposit count written as ordered keyed-state code."""
-    df = deposits(spark, base).select("arrival_seq", "currency")
-    return keyed_process(df, "currency", ["arrival_seq"], count_deposits, "arrival_seq bigint, currency string, count bigint")
+    df, kinds = deposits(spark, base).select("arrival_seq", "currency"), "arrival_seq bigint, currency string, count bigint"
+    return keyed_process(df, "currency", ["arrival_seq"], count_deposits, kinds, add_counts, even_width(df, "arrival_seq"))
 
 
 def udf_rolling_reduce(spark: SparkSession, base: str) -> DataFrame:

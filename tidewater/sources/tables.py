@@ -31,6 +31,9 @@ TABLE_SCHEMAS = {
     ),
 }
 
+# Files with a byte-order mark up to which their first lines are listed in the plan instead of joined.
+_FEW = 1000
+
 
 def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
@@ -60,12 +63,28 @@ def read_text_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 
 
 def read_text_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """``(file, line)`` rows of a folder that keeps the text of each source in ``file={name}/``.
+    """``(file, line)`` rows of a folder that keeps the uncompressed text of each source in ``file={name}/``.
 
-    Only U+000A ends a line.  The reader drops a byte-order mark that starts a text file.
+    Only U+000A ends a line.  Everything else stays in its line, also a
+    byte-order mark that starts a text file.
     """
     lines = spark.read.schema("line string, file string").text(folder, lineSep="\n")
-    return lines.select(F.coalesce("file", F.lit("")).alias("file"), "line")
+    place = [F.monotonically_increasing_id().alias("__place"), F.col("_metadata").alias("__from")]
+    lines = lines.select(F.coalesce("file", F.lit("")).alias("file"), "line", *place)
+    # Spark's reader drops such a mark.  The file is then at least two bytes longer than its lines
+    # and their ends (three, but its last line may have no end).
+    seen = F.sum(F.octet_length("line") + 1)
+    first = F.min(F.when(F.col("__from.file_block_start") == 0, F.col("__place"))).alias("__place")
+    files = lines.groupBy("__from.file_path").agg((F.max("__from.file_size") - seen).alias("lost"), first)
+    marks = [r[0] for r in files.where("lost >= 2").select("__place").take(_FEW + 1)]
+    if not marks:
+        return lines.select("file", "line")
+    if len(marks) <= _FEW:
+        marked = F.col("__place").isin(marks)
+    else:
+        found = files.where("lost >= 2").select("__place", F.lit(True).alias("__marked"))
+        lines, marked = lines.join(found, "__place", "left"), F.col("__marked").isNotNull()
+    return lines.select("file", F.when(marked, F.concat(F.lit("\ufeff"), "line")).otherwise(F.col("line")).alias("line"))
 
 
 def read_text_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -11,17 +11,16 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.functions.parsing import HUMIDITY, PURCHASE, USER_ACTION, parse_record
 from tidewater.functions.records import humidity_record
 from tidewater.operators.alerts import DEFAULT_THRESHOLD, hazard_message, route_readings
-from tidewater.operators.keyed_lists import in_order_mean, level_of
-from tidewater.operators.words import tokenize
+from tidewater.operators.words import tokenize, word_counts
 from tidewater.sources.topic import decode_messages
-from tidewater.streaming import state
+from tidewater.streaming.carried import latest_rows, start_blocks, start_latest, start_running_count
 from tidewater.streaming.runner import (
     DEFAULT_TRIGGER,
     start_batches,
@@ -29,6 +28,8 @@ from tidewater.streaming.runner import (
     write_batch,
 )
 
+_WINDOW_KEYS = ("user_id", "window_start")
+
 
 def _readings(lines: DataFrame) -> DataFrame:
     return parse_record(lines.select("line_id", "line"), HUMIDITY).select("line_id", *HUMIDITY.field_names)
@@ -86,90 +87,49 @@ def fire_alert_result(spark: SparkSession, out: str) -> DataFrame:
 
 
 def start_word_count(lines: DataFrame, out: str, available_now: bool = True) -> StreamingQuery:
-    """Live word counts: Spark's aggregation state keeps totals; changed totals go out per batch."""
-    counts = tokenize(lines.select("line_id", "line")).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out}/updates", batch_id)
-
-    return start_batches(counts, out, handle, available_now, output_mode="update")
+    """Live word counts: Spark's aggregation state keeps totals; changed totals go to a table of the latest ones."""
+    return start_latest(word_counts(tokenize(lines.select("line_id", "line"))), out, ["word"], available_now)
 
 
 def word_count_result(spark: SparkSession, out: str) -> DataFrame:
-    """Latest total per word (totals only grow, so the latest is the largest)."""
-    return spark.read.parquet(f"{out}/updates").groupBy("word").agg(F.max("count").alias("count"))
+    """Latest total per word."""
+    return latest_rows(spark, out, ["word"])
 
 
 def start_running_word_count(lines: DataFrame, out: str, available_now: bool = True) -> StreamingQuery:
-    """One output per token with its word's count so far, counters kept in state."""
+    """One output per token with its word's count so far."""
     tokens = tokenize(lines.select("line_id", "line"))
-    counted = state.running_count(
-        tokens,
-        "word",
-        ["line_id", "position"],
-        ["line_id", "position", "word", "count"],
-        "line_id bigint, position int, word string, count bigint",
-    )
-    return start_file_sink(counted, out, available_now)
+    return start_running_count(tokens, out, "word", ["line_id", "position"], available_now=available_now)
 
 
 def start_deposit_count(
     deposits: DataFrame, out: str, available_now: bool = True, interval: str = DEFAULT_TRIGGER
 ) -> StreamingQuery:
-    """Per-currency running deposit count; state is checkpointed with every (one-second) batch."""
+    """Per-currency running deposit count; totals are stored with every (one-second) micro-batch."""
     from tidewater.plans.deposits import count_message
 
-    counted = state.running_count(
-        deposits.select("arrival_seq", "currency"),
-        "currency",
-        ["arrival_seq"],
-        ["arrival_seq", "currency", "count"],
-        "arrival_seq bigint, currency string, count bigint",
-    )
-    return start_file_sink(counted.withColumn("message", count_message()), out, available_now, interval)
+    rows, message = deposits.select("arrival_seq", "currency"), {"message": count_message()}
+    return start_running_count(rows, out, "currency", ["arrival_seq"], message, available_now, interval)
 
 
 def start_humidity_history(lines: DataFrame, out: str, reset_after: int = 11, available_now: bool = True) -> StreamingQuery:
-    """Per-location history lists kept in state; one output line per reading."""
-    readings = _readings(lines).withColumn("record", humidity_record())
-    hist = state.resetting_history(
-        readings,
-        "location",
-        "line_id",
-        "humidity",
-        "record",
-        reset_after,
-        "line_id bigint, location string, history array<string>, records array<string>",
-    )
-    message = F.concat(F.col("location"), F.lit(" - "), F.array_join("records", ","))
-    result = hist.select(
-        "line_id", "location", state.exact_doubles(F.col("history")).alias("history"), message.alias("message")
-    )
-    return start_file_sink(result, out, available_now)
+    """Per-location history lists; one output line per reading, unfinished lists carried over."""
+    from tidewater.plans.humidity import history_lines
+
+    def build(readings: DataFrame, width: int) -> DataFrame:
+        return history_lines(readings, reset_after, width, keep="fresh")
+
+    return start_blocks(_readings(lines), out, "location", "line_id", reset_after, build, available_now=available_now)
 
 
 def start_count_window_level(lines: DataFrame, out: str, size: int = 5, available_now: bool = True) -> StreamingQuery:
-    """Runs of five readings per location; up to four pending readings wait in state."""
-    runs = state.count_runs(
-        _readings(lines),
-        "location",
-        "line_id",
-        "timestamp",
-        "humidity",
-        size,
-        "location string, run bigint, stamps array<bigint>, values array<string>",
-    ).withColumn("values", state.exact_doubles(F.col("values")))
-    mean = in_order_mean(F.col("values"), size)
-    last = F.element_at("values", -1)
-    result = runs.select(
-        "location",
-        "run",
-        F.col("stamps").alias("timestamps"),
-        mean.alias("mean"),
-        last.alias("last"),
-        level_of(last, mean).alias("level"),
-    )
-    return start_file_sink(result, out, available_now)
+    """Runs of five readings per location; up to four pending readings are carried over."""
+    from tidewater.plans.humidity import level_runs
+
+    def build(readings: DataFrame, width: int) -> DataFrame:
+        return level_runs(readings, width, size)
+
+    return start_blocks(_readings(lines), out, "location", "line_id", size, build, "run", available_now)
 
 
 def start_window_join(
@@ -183,21 +143,24 @@ def start_window_join(
     return start_file_sink(action_purchase_pairs(a, p, size_seconds), out, available_now)
 
 
-def start_processing_time_windows(events: DataFrame, out: str, size: str = "5 seconds", available_now: bool = True) -> StreamingQuery:
+def start_processing_time_windows(
+    events: DataFrame, out: str, size: str = "5 seconds", available_now: bool = True, clock: Column | None = None
+) -> StreamingQuery:
     """Per user, events grouped by windows of the wall-clock time the job sees them.
 
-    Arrival is stamped with ``current_timestamp()`` (one value per micro-batch)
-    and windows are emitted in update mode as they change.
+    ``clock`` gives that time; by default it is ``current_timestamp()``, one
+    value per micro-batch.  Windows are written as they change.
     """
     from tidewater.plans.subscriptions import window_texts
 
-    stamped = events.withColumn("seen_at", F.current_timestamp())
+    stamped = events.withColumn("seen_at", F.current_timestamp() if clock is None else clock)
     texts = window_texts(stamped, "seen_at", "Processing Time", size, watermark="0 seconds")
+    return start_latest(texts, out, _WINDOW_KEYS, available_now)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out}/updates", batch_id)
 
-    return start_batches(texts, out, handle, available_now, output_mode="update")
+def processing_time_result(spark: SparkSession, out: str) -> DataFrame:
+    """Latest text of every user and window."""
+    return latest_rows(spark, out, _WINDOW_KEYS)
 
 
 def start_windowed_report(

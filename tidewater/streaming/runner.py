@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 DEFAULT_TRIGGER = "1 second"
+MICRO_BATCH = "micro_batch"  # names the folder of each micro-batch that a job writes itself
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)  # also the watermark of a stream that saw no row
 
 
@@ -84,13 +85,15 @@ def finish(query: StreamingQuery) -> None:
 
 
 def read_output(spark: SparkSession, out: str) -> DataFrame:
-    """The committed output of a file-sink job."""
-    return spark.read.parquet(data_path(out))
+    """The output that a job has written so far."""
+    return spark.read.parquet(data_path(out)).drop(MICRO_BATCH)
 
 
-def write_batch(batch: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch to ``{path}/batch={id}``, replacing an earlier attempt of it."""
-    batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+def write_batch(batch: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """Write one micro-batch to its own folder under ``path``, replacing an earlier attempt of it, and read it back."""
+    folder = f"{path}/{MICRO_BATCH}={batch_id}"
+    batch.write.mode("overwrite").parquet(folder)
+    return batch.sparkSession.read.schema(batch.schema).parquet(folder)
 
 
 # --- end of bounded input -------------------------------------------------
