@@ -27,10 +27,8 @@ SIMILARITY = 0.8
 BANDS, ROWS = 24, 5
 _PARTS = BANDS * ROWS
 _SALTS = 16
-#: Texts of a band up to which they are compared in one cell.
+#: About so many texts of a band are held in one cell.
 _CELL = 512
-#: Share of equal components above which a pair is compared exactly.
-LIKELY = 0.68
 
 
 def weighted_shingles(part: TextSlice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -111,9 +109,8 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             places = pa.array(np.arange(len(part) + 1, dtype=np.int32) * BANDS)
             bands = pa.ListArray.from_arrays(places, pa.array(keys.view(np.int64).ravel()), mask=empty)
             own = slice(part.first, part.first + len(part))
-            signature = pa.array([row.tobytes() for row in (winners >> np.uint64(48)).astype(np.uint16)], pa.binary())
-            columns = [batch.column("doc_id")[own], pa.array(codes[own]), bands, signature]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "code", "bands", "signature"])
+            columns = [batch.column("doc_id")[own], pa.array(codes[own]), bands]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "code", "bands"])
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,60 +133,105 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["leader", "code", "similarity"])
 
 
-def _likely_partners(most: int):
-    """For each asking text of a cell, the texts of other groups whose signatures agree best.
-
-    Rows come by cell.  One partner more than ``most`` shows that there are others.
-    """
+class _Block:
+    """The texts of one cell, compared with a further text all at once."""
+
+    def __init__(self) -> None:
+        self.codes, self.roots, self.texts = [], [], []
+
+    def add(self, code: int, root: int, text: tuple[np.ndarray, np.ndarray]) -> None:
+        self.codes.append(code)
+        self.roots.append(root)
+        self.texts.append(text)
+
+    def finish(self) -> None:
+        self.sizes = np.array([len(shingles) for shingles, _ in self.texts])
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.terms, self.places = np.unique(np.concatenate([shingles for shingles, _ in self.texts]), return_inverse=True)
+        self.weights = np.concatenate([weights for _, weights in self.texts]).astype(float)
+        self.totals = np.add.reduceat(self.weights, self.starts)
+        self.root = np.array(self.roots)
+
+    def partners(self, root: int, text: tuple[np.ndarray, np.ndarray]) -> Iterator[int]:
+        """One text similar to ``text`` for each group other than ``root`` that has one."""
+        at = np.searchsorted(self.terms, text[0])
+        at[self.terms[np.minimum(at, len(self.terms) - 1)] != text[0]] = len(self.terms)
+        marked = np.zeros(len(self.terms) + 1)
+        marked[at] = text[1]
+        marked[-1] = 0
+        other = marked[self.places]
+        common = np.add.reduceat(other > 0, self.starts, dtype=np.int64)
+        away = self.root != root
+        alike = away & (common >= SIMILARITY * (self.sizes + len(text[0]) - common))
+        # Without repeated shingles both kinds of similarity are equal.
+        repeats = (self.totals > self.sizes) | (text[1].sum() > len(text[1]))
+        open_pairs = away & ~alike & repeats & (common > 0)
+        if open_pairs.any():
+            open_pairs &= self._most(other, float(text[1].sum())) >= SIMILARITY
+        joined = {root}
+        for i in [*np.flatnonzero(alike), *np.flatnonzero(open_pairs)]:
+            if self.roots[i] not in joined and (alike[i] or similarity(self.texts[i], text) >= SIMILARITY):
+                joined.add(self.roots[i])
+                yield self.codes[i]
+
+
+    def _most(self, other: np.ndarray, total: float) -> np.ndarray:
+        """A bound on the probability Jaccard similarity of each text with one whose weights are ``other``.
+
+        It takes the greater ratio of two shared shingles for that of one of the texts.
+        """
+        shared = np.flatnonzero(other)
+        row = np.searchsorted(self.starts, shared, side="right") - 1
+        x, y, n = self.weights[shared], other[shared], len(self.starts)
+        x_total, x_rest = self.totals[row], (self.totals - np.bincount(row, x, n))[row]
+        y_rest = (total - np.bincount(row, y, n))[row]
+        return np.bincount(row, 1 / np.maximum(x_total / x + y_rest / y, total / y + x_rest / x), n) + 1e-9
+
+
+def _partners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links ``a, b`` of the asking texts of each cell; rows come by cell, those that don't ask first."""
+    cell, block, asked = None, _Block(), False
+    for batch in batches:
+        names = list(zip(*(batch.column(n).to_pylist() for n in ("cell", "code", "root", "asks")), strict=True))
+        found = []
+        for part in text_slices(batch.column("text")):
+            shingles, weights, bounds = weighted_shingles(part)
+            for i in range(len(part)):
+                now, code, root, asks = names[part.first + i]
+                text = shingles[bounds[i] : bounds[i + 1]], weights[bounds[i] : bounds[i + 1]]
+                if now != cell:
+                    cell, block, asked = now, _Block(), False
+                if not asks:
+                    block.add(code, root, tuple(x.copy() for x in text))
+                    continue
+                if not block.texts:
+                    continue
+                if not asked:
+                    block.finish()
+                    asked = True
+                found += [(code, partner) for partner in block.partners(root, text)]
+        columns = zip(*found, strict=True) if found else [()] * 2
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["a", "b"])
+
+
+def _texts(docs: DataFrame, codes: DataFrame) -> DataFrame:
+    """``code, text`` of the texts whose hash is in the only column of ``codes``, and of a few others."""
+    bits = docs.sparkSession.sparkContext.broadcast(id_bits(codes))
 
-    def finish(parts: list[tuple[np.ndarray, ...]]) -> Iterator[tuple[np.ndarray, ...]]:
-        code, root, asks, signs = (np.concatenate(c) if len(parts) > 1 else c[0] for c in zip(*parts, strict=True))
-        held = np.flatnonzero(~asks)
-        others, roots, signs_held = code[held], root[held], signs[held]
-        for i in np.flatnonzero(asks):
-            agreed = np.count_nonzero(signs_held == signs[i], axis=1)
-            near = np.flatnonzero((agreed >= LIKELY * _PARTS) & (roots != root[i]))
-            if len(near) > most + 1:
-                near = near[np.lexsort((others[near], -agreed[near]))[: most + 1]]
-            yield np.full(len(near), code[i]), others[near], agreed[near]
-
-    def partners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def emit(found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-            columns = [np.concatenate(c) for c in zip(*found, strict=True)] if found else [np.zeros(0, dtype=np.int64)] * 3
-            return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["code", "partner", "agreed"])
-
-        now, held = None, []
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not len(batch):
-                continue
-            cell, *columns = (batch.column(n).to_numpy(zero_copy_only=False) for n in ("cell", "code", "root", "asks"))
-            columns.append(np.frombuffer(b"".join(batch.column("signature").to_pylist()), dtype=np.uint16).reshape(-1, _PARTS))
-            found, starts = [], [0, *(np.flatnonzero(np.diff(cell)) + 1)]
-            for at, end in zip(starts, [*starts[1:], len(cell)], strict=True):
-                if held and cell[at] != now:
-                    found += finish(held)
-                    held = []
-                now = cell[at]
-                held.append(tuple(c[at:end] for c in columns))
-            yield emit(found)
-        yield emit([*finish(held)] if held else [])
-
-    return partners
+            codes = _codes(batch.column("text"))
+            picked = batch.select(["text"]).append_column("code", pa.array(codes))
+            yield picked.filter(pa.array(in_bits(bits.value, codes)))
+
+    return docs.select("text").mapInArrow(pick, "text string, code long").groupBy("code").agg(F.first("text").alias("text"))
 
 
 def _compared(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """Exact similarity of stored pairs ``leader, code`` of text hashes; only their texts are moved."""
     salt = F.pmod("code", F.lit(_SALTS)).cast("int").alias("salt")
     wanted = pairs.select("leader", "code", salt).union(pairs.select("leader", F.col("leader").alias("code"), salt).distinct())
-    bits = docs.sparkSession.sparkContext.broadcast(id_bits(wanted.select("code")))
-
-    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            codes = _codes(batch.column("text"))
-            picked = batch.select(["text"]).append_column("code", pa.array(codes))
-            yield picked.filter(pa.array(in_bits(bits.value, codes)))
-
-    texts = docs.select("text").mapInArrow(pick, "text string, code long").groupBy("code").agg(F.first("text").alias("text"))
+    texts = _texts(docs, wanted.select("code"))
     rows = wanted.join(texts, "code").repartition("leader", "salt")
     return rows.sortWithinPartitions("leader", "salt", F.col("leader") != F.col("code")).mapInArrow(_compare, "leader long, code long, similarity double")
 
@@ -216,47 +258,29 @@ def connected(spark: SparkSession, links: DataFrame) -> DataFrame:
         state = now
 
 
-def _joined_groups(spark: SparkSession, docs: DataFrame, members: DataFrame, signs: DataFrame, compared: DataFrame) -> DataFrame:
-    """Connected groups ``member, root`` once no band holds a likely pair of two groups that wasn't compared.
+def _joined_groups(spark: SparkSession, docs: DataFrame, members: DataFrame, compared: DataFrame) -> DataFrame:
+    """Connected groups ``member, root`` of all similar texts that share a band.
 
-    ``members`` has each ``band, leader, code``.  Texts outside their leader's
-    group look for partners among all texts of the band that are in another
-    group.  Each is compared with its likeliest partners first; as long as
-    some have more, the next round takes more of them.  Texts that have been
-    joined meanwhile need no further comparison, so a large group costs a few
-    pairs for each member and not one for each two.  A large band is dealt
-    out as a square of cells, in which every two of its texts meet.
+    ``members`` has each ``band, leader, code``.  Most texts are in their
+    leader's group already.  Each of the others asks all texts of the band
+    that are in another group.  A large band is dealt out to cells; a text
+    that asks goes to each of them, any text is held in one.
     """
-    alike = lambda df: df.where(F.col("similarity") >= SIMILARITY).select(F.col("leader").alias("a"), F.col("code").alias("b"))
-    pair = lambda a, b: (F.greatest(a, b).alias("leader"), F.least(a, b).alias("code"))
-    groups, tried, asking, most = connected(spark, alike(compared)), compared.select(*pair("leader", "code")), None, 16
-    while asking is None or not asking.isEmpty():
-        placed = members.join(groups.withColumnRenamed("member", "code"), "code", "left").withColumn("root", F.coalesce("root", "code"))
-        main = F.max(F.when(F.col("code") == F.col("leader"), F.col("root"))).alias("main")
-        mixed = placed.groupBy("band").agg(main, F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high"))
-        placed = placed.join(mixed.where("n > 2 and low <> high").select("band", "main", "n"), "band")
-        asks = F.col("root") != F.col("main")
-        if asking is not None:
-            placed = placed.join(asking.withColumn("again", F.lit(True)), "code", "left")
-            asks = asks & F.col("again").isNotNull()
-        side = F.least(F.lit(_SALTS), F.ceil(F.col("n") / _CELL)).cast("int")
-        own, each = F.pmod(F.xxhash64("code"), F.col("side")).cast("int"), F.sequence(F.lit(0), F.col("side") - 1)
-        cell = lambda row, column, asks: F.struct(F.xxhash64("band", row, column).alias("cell"), F.lit(asks).alias("asks"))
-        cells = F.concat(F.transform(each, lambda k: cell(k, own, False)), F.transform(F.when(asks, each).otherwise(F.array().cast("array<int>")), lambda k: cell(own, k, True)))
-        cells = placed.withColumn("side", side).join(signs, "code").select("code", "root", "signature", F.inline(cells))
-        cells = cells.repartition("cell").sortWithinPartitions("cell")
-        found = cells.mapInArrow(_likely_partners(most), "code long, partner long, agreed long").distinct()
-        rank = F.row_number().over(Window.partitionBy("code").orderBy(F.desc("agreed"), "partner"))
-        found = stored(spark, found.withColumn("rank", rank).where(F.col("rank") <= most + 1), "near_copies")
-        asking = found.where(F.col("rank") > most).select("code")
-        pairs = found.where(F.col("rank") <= most).select(*pair("code", "partner")).distinct().join(tried, ["leader", "code"], "left_anti")
-        pairs = stored(spark, pairs, "near_copies")
-        tried = tried.union(pairs)
-        links = alike(stored(spark, _compared(docs, pairs), "near_copies")) if not pairs.isEmpty() else None
-        if links is not None and not links.isEmpty():
-            groups = connected(spark, links.union(groups.select("member", "root")))
-        most *= 16
-    return groups
+    alike = compared.where(F.col("similarity") >= SIMILARITY).select(F.col("leader").alias("a"), F.col("code").alias("b"))
+    groups = connected(spark, alike)
+    placed = members.join(groups.withColumnRenamed("member", "code"), "code", "left").withColumn("root", F.coalesce("root", "code"))
+    main = F.max(F.when(F.col("code") == F.col("leader"), F.col("root"))).alias("main")
+    mixed = placed.groupBy("band").agg(main, F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high"))
+    placed = placed.join(mixed.where("n > 2 and low <> high").select("band", "main", "n"), "band")
+    blocks = F.ceil(F.col("n") / _CELL)
+    cell = lambda k, asks: F.struct(F.xxhash64("band", k).alias("cell"), F.lit(asks).alias("asks"))
+    own = F.array(cell(F.pmod(F.xxhash64("code"), blocks), False))
+    each = F.when(F.col("root") != F.col("main"), F.transform(F.sequence(F.lit(0).cast("long"), blocks - 1), lambda k: cell(k, True)))
+    cells = placed.select("code", "root", F.inline(F.concat(own, F.coalesce(each, F.array_except(own, own)))))
+    cells = stored(spark, cells, "near_copies")
+    rows = cells.join(_texts(docs, cells.select("code")), "code").repartition("cell").sortWithinPartitions("cell", "asks")
+    links = stored(spark, rows.mapInArrow(_partners, "a long, b long").distinct(), "near_copies")
+    return groups if links.isEmpty() else connected(spark, links.union(groups.select("member", "root")))
 
 
 def near_copy_groups(spark: SparkSession, docs: DataFrame) -> DataFrame:
@@ -264,11 +288,11 @@ def near_copy_groups(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
     Equal texts form one node.  In every band each candidate is compared with
     the one that shares most bands with others; those unlike it are compared
-    with all others of the band where their signatures agree enough.  Texts
+    with all others of the band.  Texts
     without words are near copies only of equal texts.  Rows with equal ids are kept or dropped together.
     """
     ship_library(spark)
-    signed = stored(spark, docs.select("doc_id", "text").mapInArrow(_sign, "doc_id long, code long, bands array<long>, signature binary"), "near_copies")
+    signed = stored(spark, docs.select("doc_id", "text").mapInArrow(_sign, "doc_id long, code long, bands array<long>"), "near_copies")
     entries = signed.where("bands is not null").groupBy("code").agg(F.first("bands").alias("bands")).select("code", F.explode("bands").alias("band"))
     entries = entries.withColumn("n", F.count("*").over(Window.partitionBy("band"))).where("n > 1")
     entries = stored(spark, entries, "near_copies")
@@ -277,9 +301,8 @@ def near_copy_groups(spark: SparkSession, docs: DataFrame) -> DataFrame:
     leaders = stored(spark, entries.groupBy("band").agg(F.max_by("code", F.struct("weight", "code")).alias("leader")), "near_copies")
     led = stored(spark, entries.join(leaders, "band").where("code <> leader").select("band", "leader", "code"), "near_copies")
     compared = stored(spark, _compared(docs, led.select("leader", "code").distinct()), "near_copies")
-    signs = signed.where("bands is not null").select("code", "signature").dropDuplicates(["code"])
     members = led.union(leaders.select("band", "leader", F.col("leader").alias("code")))
-    groups = _joined_groups(spark, docs, members, signs, compared)
+    groups = _joined_groups(spark, docs, members, compared)
     nodes = signed.groupBy("code").agg(F.min("doc_id").alias("first"))
     nodes = nodes.join(groups, F.col("code") == F.col("member"), "left").select("code", "first", F.coalesce("root", "code").alias("root"))
     nodes = nodes.join(nodes.groupBy("root").agg(F.min("first").alias("group_id")), "root").select("code", "group_id")
