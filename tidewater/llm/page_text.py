@@ -35,6 +35,7 @@ _ENDED_BY = {
     "li": frozenset(["li"]), "dt": frozenset(["dt", "dd"]), "dd": frozenset(["dt", "dd"]), "option": frozenset(["option"]),
     "tr": frozenset(["tr"]), "td": frozenset(["td", "th", "tr"]), "th": frozenset(["td", "th", "tr"]), "head": frozenset(["body"]),
 }
+_ENDS = {tag: [kind for kind, enders in _ENDED_BY.items() if tag in enders] for tag in frozenset().union(*_ENDED_BY.values())}
 _BOUNDARY = frozenset("ul ol dl table article section div body".split())
 
 
@@ -54,6 +55,9 @@ class _Page(HTMLParser):
     def __init__(self, html: str) -> None:
         super().__init__(convert_charrefs=True)
         self.elements, self.open, self.links = [Element("#page", -1)], [0], 0
+        # Where in ``open`` each tag stands, and the elements that no tag within them ends.
+        self.depths: dict[str, list[int]] = defaultdict(list)
+        self.bounds = [0]
         self.blocks: list[tuple[int, list[str]]] = []
         self.fresh = True
         self.feed(html)
@@ -68,19 +72,18 @@ class _Page(HTMLParser):
         self.fresh = True
         if tag in _EMPTY:
             return
-        for depth in range(len(self.open) - 1, 0, -1):
-            open_tag = self.elements[self.open[depth]].tag
-            if tag in _ENDED_BY.get(open_tag, ()):
-                del self.open[depth:]
-                break
-            if open_tag in _BOUNDARY:
-                break
+        ended = max((self.depths[t][-1] for t in _ENDS.get(tag, ()) if self.depths[t]), default=0)
+        if ended and ended >= self.bounds[-1]:
+            self._close(ended)
         element = Element(tag, self.open[-1])
         for name, value in attrs:
             if name in ("class", "id", "role") and value:
                 element.names += re.findall(r"[a-z]+", value.lower())
             elif name == "data-part":
                 element.part = value
+        self.depths[tag].append(len(self.open))
+        if tag in _BOUNDARY:
+            self.bounds.append(len(self.open))
         self.open.append(len(self.elements))
         self.elements.append(element)
         self.links = 0
@@ -95,10 +98,16 @@ class _Page(HTMLParser):
             self.links = max(0, self.links - (tag == "a"))
             return
         self.fresh = True
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.elements[self.open[depth]].tag == tag:
-                del self.open[depth:]
-                return
+        if self.depths[tag]:
+            self._close(self.depths[tag][-1])
+
+    def _close(self, depth: int) -> None:
+        """End the open element at ``depth`` and all within it."""
+        while len(self.open) > depth:
+            tag = self.elements[self.open.pop()].tag
+            self.depths[tag].pop()
+            if tag in _BOUNDARY:
+                self.bounds.pop()
 
     def handle_data(self, data: str) -> None:
         if self.fresh or not self.blocks:
