@@ -81,9 +81,8 @@ def _document(row: Column, part: Column) -> Column:
     return F.struct(row["doc_id"].alias("doc_id"), row["size"].alias("size"), part.alias("part"))
 
 
-def _round_blocks(rows: DataFrame) -> DataFrame:
-    """Round all but one document of every block: ``place, doc_id, size, part, whole``."""
-    counts = rows.groupBy("place").agg(F.count("*").alias("n"))
+def _round_blocks(rows: DataFrame, counts: DataFrame) -> DataFrame:
+    """Round all but one document of every block: ``place, doc_id, size, part, whole``; a source has ``n`` rows."""
     spread = F.xxhash64("doc_id", "size", F.lit(13))
     rows = rows.join(counts, "place").withColumn("range", F.pmod(spread, F.ceil(F.col("n") / RANGE)))
     order = Window.partitionBy("place", "range").orderBy(spread, "doc_id", "size", "part")
@@ -116,11 +115,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame) -> DataFrame:
     fractional = (F.col("part") > 0) & (F.col("size") > 0)
     finished, open_rows = [rows.where(~fractional).withColumn("part", F.lit(0.0))], rows.where(fractional)
     while True:
-        rounded = stored(spark, _round_blocks(open_rows), "source_mix")
+        # A written table of known size spares the documents a shuffle by source.
+        counts = stored(spark, open_rows.groupBy("place").agg(F.count("*").alias("n")), "source_mix")
+        if counts.where("n > 1").isEmpty():
+            break
+        rounded = stored(spark, _round_blocks(open_rows, counts), "source_mix")
         finished.append(rounded.where("whole").drop("whole"))
         open_rows = rounded.where("not whole").drop("whole")
-        if open_rows.groupBy("place").count().where("count > 1").isEmpty():
-            break
     taken = reduce(DataFrame.union, finished, open_rows).join(sources.join(rates.select("place", "least"), "place"), "place")
     words = F.col("least") * F.col("size") + F.round(F.col("part") * F.col("size")).cast("long")
     return taken.select("doc_id", "size", "source_size", "target", words.alias("taken"))
