@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.llm.merging import MergeReplay, split_and_merge
 from tidewater.llm.pieces import PieceTable, ragged
+from tidewater.llm.tables import held
 from tidewater.llm.textbytes import TextSlice, text_slices
 from tidewater.session import ship_library
 from tidewater.sources.tables import read_table
@@ -121,9 +122,6 @@ def _joined(table: tuple[np.ndarray, np.ndarray, np.ndarray], ids: np.ndarray, r
     return [flat[a:b] for a, b in zip(cuts, cuts[1:], strict=False)]
 
 
-_ENCODERS: dict[str, Encoder] = {}
-
-
 def encode_documents(spark: SparkSession, docs: DataFrame, ranks: str) -> DataFrame:
     """Token ids of every text by the rank file at local path ``ranks``, as digests with the decoded text's digest.
 
@@ -136,7 +134,7 @@ def encode_documents(spark: SparkSession, docs: DataFrame, ranks: str) -> DataFr
     name, shared = hashlib.sha256(content).hexdigest(), spark.sparkContext.broadcast(content)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _ENCODERS.get(name) or _ENCODERS.setdefault(name, Encoder(shared.value))
+        encoder = held(name, lambda: Encoder(shared.value))
         for batch in batches:
             first = 0
             for ids, rows in encoder.encode(batch.column("text")):

@@ -10,6 +10,7 @@ are scored where they are read; only their rare runs are joined.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.tables import ID_BITS, id_bits, in_bits, stored
+from tidewater.llm.tables import ID_BITS, held, id_bits, in_bits, stored
 from tidewater.llm.textbytes import TextSlice, text_slices
 from tidewater.session import ship_library
 from tidewater.sources.tables import read_table
@@ -173,9 +174,11 @@ def text_perplexities(spark: SparkSession, docs: DataFrame, trusted: DataFrame)
     common = common.select("run", "log_p").toArrow()
     shared = spark.sparkContext.broadcast((common["run"].to_numpy().view(np.uint64), common["log_p"].to_numpy().astype(np.float32)))
 
+    name = f"runs-{uuid4()}"
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """One row per text with its common runs' sum, then one per text and rare run."""
-        table, row = _CommonRuns(*shared.value), TaskContext.get().partitionId() << 40
+        table, row = held(name, lambda: _CommonRuns(*shared.value)), TaskContext.get().partitionId() << 40
         names = ["row", "doc_id", "lang", "n_bytes", "total", "run", "times"]
         for batch in batches:
             for part in text_slices(batch.column("text")):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +12,19 @@ from pyspark.sql import functions as F
 from tidewater.session import run_folder
 
 ID_BITS = 26
+_HELD: dict[str, object] = {}
+
+
+def held(name: str, build: Callable[[], object]) -> object:
+    """What ``build`` made for ``name`` in this worker process.
+
+    Workers serve one task after another; only the latest such object is
+    kept, so those of earlier jobs don't add up.
+    """
+    if name not in _HELD:
+        _HELD.clear()
+        _HELD[name] = build()
+    return _HELD[name]
 
 
 def stored(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
