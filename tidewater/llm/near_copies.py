@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewater.llm.tables import id_bits, in_bits, stored
+from tidewater.llm.tables import id_bits, in_bits, lean, stored
 from tidewater.llm.textbytes import TextSlice, mix, text_slices
 from tidewater.session import ship_library
 from tidewater.sources.tables import read_table
@@ -224,7 +224,7 @@ def _texts(docs: DataFrame, codes: DataFrame) -> DataFrame:
             picked = batch.select(["text"]).append_column("code", pa.array(codes))
             yield picked.filter(pa.array(in_bits(bits.value, codes)))
 
-    return docs.select("text").mapInArrow(pick, "text string, code long").groupBy("code").agg(F.first("text").alias("text"))
+    return docs.select("text").mapInArrow(lean(pick), "text string, code long").groupBy("code").agg(F.first("text").alias("text"))
 
 
 def _compared(docs: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -233,7 +233,7 @@ def _compared(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     wanted = pairs.select("leader", "code", salt).union(pairs.select("leader", F.col("leader").alias("code"), salt).distinct())
     texts = _texts(docs, wanted.select("code"))
     rows = wanted.join(texts, "code").repartition("leader", "salt")
-    return rows.sortWithinPartitions("leader", "salt", F.col("leader") != F.col("code")).mapInArrow(_compare, "leader long, code long, similarity double")
+    return rows.sortWithinPartitions("leader", "salt", F.col("leader") != F.col("code")).mapInArrow(lean(_compare), "leader long, code long, similarity double")
 
 
 def connected(spark: SparkSession, links: DataFrame) -> DataFrame:
@@ -279,7 +279,7 @@ def _joined_groups(spark: SparkSession, docs: DataFrame, members: DataFrame, com
     cells = placed.select("code", "root", F.inline(F.concat(own, F.coalesce(each, F.array_except(own, own)))))
     cells = stored(spark, cells, "near_copies")
     rows = cells.join(_texts(docs, cells.select("code")), "code").repartition("cell").sortWithinPartitions("cell", "asks")
-    links = stored(spark, rows.mapInArrow(_partners, "a long, b long").distinct(), "near_copies")
+    links = stored(spark, rows.mapInArrow(lean(_partners), "a long, b long").distinct(), "near_copies")
     return groups if links.isEmpty() else connected(spark, links.union(groups.select("member", "root")))
 
 
@@ -292,7 +292,7 @@ def near_copy_groups(spark: SparkSession, docs: DataFrame) -> DataFrame:
     without words are near copies only of equal texts.  Rows with equal ids are kept or dropped together.
     """
     ship_library(spark)
-    signed = stored(spark, docs.select("doc_id", "text").mapInArrow(_sign, "doc_id long, code long, bands array<long>"), "near_copies")
+    signed = stored(spark, docs.select("doc_id", "text").mapInArrow(lean(_sign), "doc_id long, code long, bands array<long>"), "near_copies")
     entries = signed.where("bands is not null").groupBy("code").agg(F.first("bands").alias("bands")).select("code", F.explode("bands").alias("band"))
     entries = entries.withColumn("n", F.count("*").over(Window.partitionBy("band"))).where("n > 1")
     entries = stored(spark, entries, "near_copies")

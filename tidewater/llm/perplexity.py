@@ -10,7 +10,6 @@ are scored where they are read; only their rare runs are joined.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.tables import ID_BITS, held, id_bits, in_bits, stored
+from tidewater.llm.tables import ID_BITS, id_bits, in_bits, lean, stored
 from tidewater.llm.textbytes import TextSlice, text_slices
 from tidewater.session import ship_library
 from tidewater.sources.tables import read_table
@@ -33,6 +32,8 @@ LEAST_TRUSTED = 50
 #: One in so many trusted texts teaches the model nothing and calibrates the thresholds instead.
 CALIBRATING = 5
 _SLOT_BITS = 22
+#: Bytes of text looked up at once; every byte takes a few dozen bytes of memory meanwhile.
+SLICE = 1 << 19
 _FOLD = np.arange(256, dtype=np.uint64)
 _FOLD[0x30:0x3A] = 0x30  # all digits count as one
 
@@ -86,7 +87,7 @@ def count_runs(docs: DataFrame, trusted: np.ndarray) -> DataFrame:
     def emit(keys: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(sums.sum(axis=1)), pa.array(sums[:, 1].copy())], ["run", "n", "trusted"])
 
-    counted = docs.select("doc_id", "text").mapInArrow(count, "run long, n long, trusted long")
+    counted = docs.select("doc_id", "text").mapInArrow(lean(count), "run long, n long, trusted long")
     return counted.groupBy("run").agg(F.sum("n").alias("n"), F.sum("trusted").alias("trusted"))
 
 
@@ -174,14 +175,12 @@ def text_perplexities(spark: SparkSession, docs: DataFrame, trusted: DataFrame)
     common = common.select("run", "log_p").toArrow()
     shared = spark.sparkContext.broadcast((common["run"].to_numpy().view(np.uint64), common["log_p"].to_numpy().astype(np.float32)))
 
-    name = f"runs-{uuid4()}"
-
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """One row per text with its common runs' sum, then one per text and rare run."""
-        table, row = held(name, lambda: _CommonRuns(*shared.value)), TaskContext.get().partitionId() << 40
+        table, row = _CommonRuns(*shared.value), TaskContext.get().partitionId() << 40
         names = ["row", "doc_id", "lang", "n_bytes", "total", "run", "times"]
         for batch in batches:
-            for part in text_slices(batch.column("text")):
+            for part in text_slices(batch.column("text"), SLICE):
                 found = _runs(part)
                 values, rare = table.look_up(found)
                 sums = np.diff(np.concatenate([[0.0], np.cumsum(values, dtype=np.float64)])[part.offsets])
@@ -199,7 +198,7 @@ def text_perplexities(spark: SparkSession, docs: DataFrame, trusted: DataFrame)
                 row += n
 
     kinds = "row long, doc_id long, lang string, n_bytes long, total double, run long, times long"
-    scored = stored(spark, docs.mapInArrow(score, kinds), "perplexity")
+    scored = stored(spark, docs.mapInArrow(lean(score), kinds), "perplexity")
     rare = scored.where("run is not null").select("row", "run", "times").join(logs.select("run", "log_p"), "run")
     rare = rare.groupBy("row").agg(F.sum(F.col("times") * F.col("log_p")).alias("rare"))
     texts = scored.where("run is null").drop("run", "times").join(rare, "row", "left")

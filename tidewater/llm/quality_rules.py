@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.tables import stored
+from tidewater.llm.tables import lean, stored
 from tidewater.llm.textbytes import TextSlice, mix, text_slices
 from tidewater.session import ship_library
 from tidewater.sources.tables import read_table
@@ -97,7 +97,7 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def rule_statistics(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """Word, symbol, line and repetition counts of every whole text; a null text has no words."""
     ship_library(spark)
-    return docs.select("doc_id", "text").mapInArrow(_measure, "doc_id long, " + ", ".join(f"{c} long" for c in _COUNTS))
+    return docs.select("doc_id", "text").mapInArrow(lean(_measure), "doc_id long, " + ", ".join(f"{c} long" for c in _COUNTS))
 
 
 class IsolationForest:

@@ -20,13 +20,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
-from tidewater.llm.tables import id_bits, in_bits, stored
+from tidewater.llm.tables import id_bits, in_bits, lean, stored
 from tidewater.llm.textbytes import TextSlice, mix, text_slices
 from tidewater.session import ship_library
 from tidewater.sources.tables import read_table
 
 WINDOW = 200
 ANCHOR = 100
+#: Bytes of text searched for anchors at once; every byte takes about a hundred bytes of memory meanwhile.
+SLICE = 1 << 19
 _STARTS = WINDOW - ANCHOR + 1  # positions that an anchor can have in a window
 _MARK = b"\xff"  # stands for the anchor; no UTF-8 text has this byte
 #: Surroundings of one anchor that are sorted together; beyond, their windows are compared one by one.
@@ -64,12 +66,12 @@ def _anchors(part: TextSlice) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
 def _list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keys = _keys(batch)
-        for part in text_slices(batch.column("text")):
+        for part in text_slices(batch.column("text"), SLICE):
             hashes, at, first, last = _anchors(part)
             rows = np.searchsorted(part.offsets, at, side="right") - 1
             begin = part.offsets[rows]
             place = (first - begin) << 16 | (at - first) << 8 | last - first
-            columns = [hashes.view(np.int64), part.hashes(first, last + WINDOW).view(np.int64), keys[part.first + rows], place]
+            columns = [hashes.view(np.int64), part.hashes(first, last + WINDOW, 512).view(np.int64), keys[part.first + rows], place]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["anchor", "around", "key", "place"])
 
 
@@ -196,7 +198,7 @@ def _single_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def repeated_spans(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """Byte spans ``key, begin, end`` that repeated windows cover; spans of one text may overlap."""
-    anchors = docs.mapInArrow(_list_anchors, "anchor long, around long, key long, place long")
+    anchors = docs.mapInArrow(lean(_list_anchors), "anchor long, around long, key long, place long")
     near = Window.partitionBy("anchor").orderBy("around")
     before, after = F.lag("around").over(near), F.lead("around").over(near)
     whole = near.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

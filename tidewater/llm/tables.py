@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 from tidewater.session import run_folder
 
 ID_BITS = 26
+Batches = Iterator[pa.RecordBatch]
 _HELD: dict[str, object] = {}
 
 
@@ -27,6 +30,29 @@ def held(name: str, build: Callable[[], object]) -> object:
     return _HELD[name]
 
 
+def lean(work: Callable[[Batches], Batches]) -> Callable[[Batches], Batches]:
+    """``work`` over a task's batches in a worker that keeps no memory before or after it.
+
+    Freed memory goes back to the system, as the executor's other processes need it.
+    """
+
+    def run(batches: Batches) -> Batches:
+        _forget()
+        try:
+            yield from work(batches)
+        finally:
+            _forget()
+
+    return run
+
+
+def _forget() -> None:
+    _HELD.clear()
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def stored(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` to a fresh folder in the cluster's shared folder and read it back.
 
@@ -73,6 +99,6 @@ def without_ids(spark: SparkSession, docs: DataFrame, ids: DataFrame) -> DataFra
                 found = in_bits(bits.value, column.fill_null(0).to_numpy(zero_copy_only=False)) & column.is_valid().to_numpy(zero_copy_only=False)
                 yield batch.filter(pa.array(found == listed))
 
-        return docs.mapInArrow(rows, docs.schema)
+        return docs.mapInArrow(lean(rows), docs.schema)
 
     return pick(False).union(pick(True).join(ids, "doc_id", "left_anti").select(docs.columns))

@@ -20,7 +20,6 @@ _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 _RADIX = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _STEP = np.uint64(0xD6E8FEB86659FD93)
-_BLOCK = 64
 
 
 class _Powers:
@@ -77,21 +76,22 @@ class TextSlice:
         np.cumsum((self.data + np.uint64(1)) * up[: len(self.data)], out=sums[1:])
         return sums
 
-    def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    def hashes(self, starts: np.ndarray, ends: np.ndarray, block: int = 256) -> np.ndarray:
         """A 64-bit hash of every byte range; equal ranges have equal hashes.
 
-        Powers modulo ``2**64`` can't tell some long ranges apart, so ranges
-        are hashed in blocks, which are mixed before they are added up.
+        Powers modulo ``2**64`` can't tell some ranges of over a thousand
+        bytes apart, so long ranges are hashed in blocks, which are mixed
+        before they are added up.  Only hashes with one ``block`` size compare.
         """
-        found = self._block_hashes(starts, np.minimum(ends, starts + _BLOCK))
-        long = np.flatnonzero(ends - starts > _BLOCK)
+        found = self._block_hashes(starts, np.minimum(ends, starts + block))
+        long = np.flatnonzero(ends - starts > block)
         if len(long):
             first, last = starts[long], ends[long]
-            blocks = (last - first - 1) // _BLOCK + 1
+            blocks = (last - first - 1) // block + 1
             edges = np.cumsum(blocks) - blocks
             place = np.arange(blocks.sum()) - np.repeat(edges, blocks)
-            at = np.repeat(first, blocks) + _BLOCK * place
-            parts = self._block_hashes(at, np.minimum(at + _BLOCK, np.repeat(last, blocks)))
+            at = np.repeat(first, blocks) + block * place
+            parts = self._block_hashes(at, np.minimum(at + block, np.repeat(last, blocks)))
             found[long] = mix(np.add.reduceat(parts * (mix(place.astype(np.uint64) + _STEP) | np.uint64(1)), edges))
         return found
 
