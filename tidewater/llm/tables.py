@@ -25,7 +25,7 @@ def held(name: str, build: Callable[[], object]) -> object:
     kept, so those of earlier jobs don't add up.
     """
     if name not in _HELD:
-        _HELD.clear()
+        _forget()
         _HELD[name] = build()
     return _HELD[name]
 
