@@ -10,7 +10,7 @@ import duckdb
 import pytest
 from conftest import data_dir
 
-from tidewater.plans import activity, deposits, feeds, humidity, subscriptions, text
+from tidewater.plans import activity, deposits, feeds, humidity, streams, subscriptions, text
 
 TABLES = ["humidity_lines", "temperature_lines", "action_lines", "purchase_lines", "deposits", "text_lines", "subscription_events"]
 
@@ -34,6 +34,10 @@ CASES = [
     (activity.user_sessions, activity.USER_SESSIONS_SQL),
     (subscriptions.subscription_status, subscriptions.SUBSCRIPTION_STATUS_SQL),
     (text.word_count, text.WORD_COUNT_SQL),
+    (humidity.humidity_outliers, humidity.HUMIDITY_OUTLIERS_SQL),
+    (activity.registration_retention, activity.REGISTRATION_RETENTION_SQL),
+    (subscriptions.deposit_subscription_status, subscriptions.DEPOSIT_SUBSCRIPTION_STATUS_SQL),
+    (streams.account_balances, streams.ACCOUNT_BALANCES_SQL),
 ]
 
 
@@ -60,3 +64,14 @@ def test_job_equals_sql(spark, name, job, sql):
     got_df = job(spark, base).select(*cols)
     got = Counter(tuple(normal(v) for v in row) for row in got_df.collect())
     assert got == expect
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_search_index_equals_sql(spark, name):
+    """Logarithms of two engines may differ in the last digit, so weights are compared apart."""
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW text_lines AS SELECT * FROM read_parquet('{data_dir(name)}/text_lines.parquet')")
+    expect = {row[:2]: row[2:] for row in con.sql(text.TEXT_SEARCH_INDEX_SQL).fetchall()}
+    got = {tuple(r)[:2]: tuple(r)[2:] for r in text.text_search_index(spark, data_dir(name)).collect()}
+    assert {k: v[:-1] for k, v in got.items()} == {k: v[:-1] for k, v in expect.items()}
+    assert all(math.isclose(v[-1], expect[k][-1], rel_tol=1e-14) for k, v in got.items())

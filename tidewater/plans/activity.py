@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.formatting import epoch_datetime_text, text_or_null
+from tidewater.functions.formatting import epoch_datetime_text, epoch_days, text_or_null
 from tidewater.functions.records import purchase_record, user_action_record
 from tidewater.operators.joins import tumbling_window_join, window_totals
 from tidewater.operators.windows import session_totals
@@ -119,3 +119,30 @@ USER_SESSIONS_SQL = (
     "SELECT userid, min(timestamp) AS session_start, max(timestamp) AS session_end, sum(a)::BIGINT AS actions, "
     "sum(p)::BIGINT AS purchases, sum(amount)::BIGINT AS spent FROM s GROUP BY userid, session"
 )
+
+
+def registration_retention(spark: SparkSession, base: str) -> DataFrame:
+    """Of the users who registered on a day, how many did or bought something on each later day.
+
+    A user belongs to the day of their first registration.  Each user counts
+    once a day, so repeated lines change nothing and are dropped before the join.
+    """
+    day = epoch_days(F.col("timestamp")).alias("day")
+    did = user_actions(spark, base).where("valid")
+    registered = did.where(F.lower("action") == "register").groupBy("userid").agg(F.min(day).alias("cohort_day"))
+    bought = purchases(spark, base).where("valid")
+    active = did.select("userid", day).unionByName(bought.select("userid", day)).distinct().join(registered, "userid")
+    since = (F.col("day") - F.col("cohort_day")).alias("days_since")
+    active = active.where("day >= cohort_day").groupBy("cohort_day", since).agg(F.count(F.lit(1)).alias("active"))
+    users = registered.groupBy("cohort_day").agg(F.count(F.lit(1)).alias("users"))
+    return active.join(users, "cohort_day").select("cohort_day", "days_since", "users", "active")
+
+
+REGISTRATION_RETENTION_SQL = (
+    f"WITH a AS (SELECT * FROM ({parsed_lines_sql('action_lines', USER_ACTION)}) x WHERE valid), "
+    "d AS (SELECT userid, floor(timestamp / 86400.0)::BIGINT AS day FROM a UNION "
+    f"SELECT userid, floor(timestamp / 86400.0)::BIGINT FROM ({parsed_lines_sql('purchase_lines', PURCHASE)}) y WHERE valid), "
+    "c AS (SELECT userid, min(floor(timestamp / 86400.0)::BIGINT) AS cohort_day FROM a WHERE lower(action) = 'register' GROUP BY userid) "
+    "SELECT cohort_day, day - cohort_day AS days_since, (SELECT count(*) FROM c o WHERE o.cohort_day = c.cohort_day) AS users, "
+    "count(*) AS active FROM c JOIN d USING (userid) WHERE day >= cohort_day GROUP BY cohort_day, day"
+)

@@ -80,6 +80,13 @@ def checkpointed_deposit_count(spark: SparkSession, base: str) -> DataFrame:
     return read_output(spark, out)
 
 
+def account_balances(spark: SparkSession, base: str) -> DataFrame:
+    """Balance of every user and currency, kept current from the deposit stream."""
+    out = run_folder(spark, "account_balances")
+    finish(jobs.start_account_balances(table_stream(spark, base, "deposits"), out))
+    return jobs.account_balances_result(spark, out)
+
+
 def humidity_history_stream(spark: SparkSession, base: str) -> DataFrame:
     out = run_folder(spark, "humidity_history_stream")
     finish(jobs.start_humidity_history(table_stream(spark, base, "humidity_lines"), out))
@@ -131,3 +138,10 @@ def subscription_processing_time_live(spark: SparkSession, base: str) -> DataFra
     out = run_folder(spark, "subscription_processing_time_live")
     finish(jobs.start_processing_time_windows(table_stream(spark, base, "subscription_events"), out))
     return jobs.processing_time_result(spark, out)
+
+
+# The same job in SQL over a view named after the table, for cross-checks.
+ACCOUNT_BALANCES_SQL = (
+    "SELECT user_id, currency, count(*) AS deposits, sum(amount)::BIGINT AS balance, max(time) AS last_time "
+    "FROM (SELECT DISTINCT user_id, time, amount, currency FROM deposits) d GROUP BY user_id, currency"
+)

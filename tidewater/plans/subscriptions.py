@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.formatting import instant_text, text_or_null
 from tidewater.functions.records import subscription_record
+from tidewater.operators.asof import latest_before
+from tidewater.operators.ordinal import even_width
 from tidewater.operators.windows import millisecond_time, window_lists
+from tidewater.plans.deposits import deposits
 from tidewater.sources.tables import read_table
 from tidewater.streaming.runner import watermarked
 
@@ -66,15 +69,19 @@ def subscription_processing_time_windows(spark: SparkSession, base: str) -> Data
     return window_texts(subscription_events(spark, base), "arrival_time", "Processing Time")
 
 
+def counted_events(spark: SparkSession, base: str) -> DataFrame:
+    """Every event once, as its first delivery tells it."""
+    delivery = F.struct("arrival_seq", "user_id", "kind", "time")
+    return subscription_events(spark, base).groupBy("event_id").agg(F.min(delivery).alias("e")).select("event_id", "e.*")
+
+
 def subscription_status(spark: SparkSession, base: str) -> DataFrame:
     """Each user's last event and whether the subscription is active.
 
     Of several deliveries of one event only the first to arrive counts, and
     a late event never replaces one with a later time.
     """
-    delivery = F.struct("arrival_seq", "user_id", "kind", "time")
-    events = subscription_events(spark, base).groupBy("event_id").agg(F.min(delivery).alias("e")).select("event_id", "e.*")
-    users = events.groupBy("user_id").agg(
+    users = counted_events(spark, base).groupBy("user_id").agg(
         F.max(F.struct("time", "arrival_seq", "event_id", "kind")).alias("last"),
         F.count_if(F.col("kind") == "PaymentEvent").alias("payments"),
         F.count_if(F.col("kind") == "CancelEvent").alias("cancellations"),
@@ -90,7 +97,21 @@ def subscription_status(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-# The same job in SQL over a view named after the table, for cross-checks.
+def deposit_subscription_status(spark: SparkSession, base: str) -> DataFrame:
+    """Every deposit with its user's last subscription event up to that moment, and whether it was a payment."""
+    rows = deposits(spark, base)
+    width = even_width(rows.select(F.unix_micros("time").alias("at")), "at")
+    values = ["event_id", "kind", "time"]
+    joined = latest_before(rows, counted_events(spark, base), "user_id", "time", "arrival_seq", values, bucket_width=width)
+    return joined.select(
+        *rows.columns,
+        F.col("event.kind").eqNullSafe("PaymentEvent").alias("subscribed"),
+        F.col("event.event_id").alias("event_id"),
+        F.col("event.time").alias("since"),
+    )
+
+
+# The same jobs in SQL over views named after the tables, for cross-checks.
 SUBSCRIPTION_STATUS_SQL = (
     "WITH e AS (SELECT * FROM subscription_events QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY arrival_seq) = 1), "
     "n AS (SELECT *, count(*) FILTER (WHERE kind = 'PaymentEvent') OVER (PARTITION BY user_id) AS payments, "
@@ -98,3 +119,9 @@ SUBSCRIPTION_STATUS_SQL = (
     "SELECT user_id, kind = 'PaymentEvent' AS active, event_id AS last_event_id, kind AS last_kind, time AS last_time, "
     "payments, cancellations FROM n QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY time DESC, arrival_seq DESC) = 1"
 )
+DEPOSIT_SUBSCRIPTION_STATUS_SQL = (
+    "WITH e AS (SELECT * FROM subscription_events QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY arrival_seq) = 1) "
+    "SELECT d.arrival_seq, d.user_id, d.time, d.amount, d.currency, coalesce(e.kind = 'PaymentEvent', false) AS subscribed, "
+    "e.event_id, e.time AS since FROM deposits d LEFT JOIN e ON d.user_id = e.user_id AND e.time <= d.time "
+    "QUALIFY row_number() OVER (PARTITION BY d.arrival_seq ORDER BY e.time DESC NULLS LAST, e.arrival_seq DESC) = 1"
+)

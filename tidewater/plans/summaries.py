@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.records import (
@@ -81,3 +81,16 @@ def location_daily_climate(spark: SparkSession, base: str) -> DataFrame:
         F.max("max").alias("temperature_max"),
         F.min("min").alias("temperature_min"),
     )
+
+
+def location_directory(spark: SparkSession, base: str) -> DataFrame:
+    """Every spelling of a location in the sensor feeds with the most used spelling of the same place.
+
+    Spellings that differ only in letter case are one place.  Readings are
+    counted by spelling first, so only spellings are compared.
+    """
+    feeds = (humidity_readings(spark, base), decode_messages(humidity_messages(spark, base)), temperature_readings(spark, base))
+    names = [feed.where("valid").select(F.col("location").alias("spelling")) for feed in feeds]
+    counted = names[0].unionByName(names[1]).unionByName(names[2]).groupBy("spelling").agg(F.count(F.lit(1)).alias("readings"))
+    place = Window.partitionBy(F.lower("spelling")).orderBy(F.desc("readings"), "spelling")
+    return counted.select("spelling", F.first("spelling").over(place).alias("location"), "readings")

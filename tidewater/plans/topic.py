@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.parsing import HUMIDITY, is_sentinel, parse_record
 from tidewater.functions.records import topic_message_text
-from tidewater.plans.common import humidity_readings, raw_lines
+from tidewater.plans.common import humidity_readings
 from tidewater.session import run_folder
 from tidewater.sinks import write_table
 from tidewater.sources.tables import TOPIC_COLUMNS, read_table
@@ -107,6 +107,19 @@ def humidity_feed_union(spark: SparkSession, base: str) -> DataFrame:
     return from_file.unionByName(from_topic)
 
 
+def humidity_topic_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    """How often each distinct reading is in the file feed and in the topic; lost or repeated ones differ.
+
+    Undecodable lines and messages count as the sentinel reading.
+    """
+    fields = [F.col("location"), F.col("timestamp"), F.when(F.col("humidity") == 0, 0.0).otherwise(F.col("humidity")).alias("humidity")]
+    from_file = humidity_readings(spark, base).select(*fields, F.lit(1).alias("file"), F.lit(0).alias("topic"))
+    from_topic = decode_messages(humidity_messages(spark, base)).select(*fields, F.lit(0).alias("file"), F.lit(1).alias("topic"))
+    return from_file.unionByName(from_topic).groupBy(*HUMIDITY.field_names).agg(
+        F.sum("file").alias("file_readings"), F.sum("topic").alias("topic_readings")
+    )
+
+
 def labelled_text_export(spark: SparkSession, base: str, label: str = "") -> DataFrame:
     """Rendered humidity records written as labelled UTF-8 text lines into a folder.
 

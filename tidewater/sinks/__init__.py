@@ -34,13 +34,14 @@ def write_text_lines(df: DataFrame, text: str, path: str, files: int | None = No
 
 
 def topic_records(df: DataFrame, value: str | Column) -> DataFrame:
-    """Keyless topic records: ``key`` null, ``value`` the UTF-8 bytes of the text."""
+    """Keyless topic records: ``key`` null, ``value`` the UTF-8 bytes of the text, and ``headers`` if ``df`` has them."""
     col = F.col(value) if isinstance(value, str) else value
-    return df.select(F.lit(None).cast("binary").alias("key"), col.cast("binary").alias("value"))
+    headers = ["headers"] if "headers" in df.columns else []
+    return df.select(F.lit(None).cast("binary").alias("key"), col.cast("binary").alias("value"), *headers)
 
 
 def write_topic(df: DataFrame, value: str | Column, bootstrap_servers: str, topic: str) -> None:
-    """Publish keyless text messages to ``topic`` (at-least-once delivery)."""
+    """Publish keyless text messages, with their ``headers`` if any, to ``topic`` (at-least-once delivery)."""
     (
         topic_records(df, value)
         .write.format("kafka")

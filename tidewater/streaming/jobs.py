@@ -112,6 +112,28 @@ def start_deposit_count(
     return start_running_count(rows, out, "currency", ["arrival_seq"], message, available_now, interval)
 
 
+_DEPOSIT, _ACCOUNT = ("user_id", "time", "amount", "currency"), ("user_id", "currency")
+
+
+def start_account_balances(deposits: DataFrame, out: str, available_now: bool = True) -> StreamingQuery:
+    """Balance of every user and currency; a deposit delivered again, however late, counts once.
+
+    Spark's state remembers every distinct deposit, spread by the whole
+    deposit, so a busy account isn't kept in one place.  For long-running
+    jobs use the RocksDB state store, which keeps that state on disk.
+    """
+    once = deposits.select(*_DEPOSIT).dropDuplicates(list(_DEPOSIT))
+    balances = once.groupBy(*_ACCOUNT).agg(
+        F.count(F.lit(1)).alias("deposits"), F.sum(F.col("amount").cast("bigint")).alias("balance"), F.max("time").alias("last_time")
+    )
+    return start_latest(balances, out, _ACCOUNT, available_now)
+
+
+def account_balances_result(spark: SparkSession, out: str) -> DataFrame:
+    """Latest balance per user and currency."""
+    return latest_rows(spark, out, _ACCOUNT)
+
+
 def start_humidity_history(lines: DataFrame, out: str, reset_after: int = 11, available_now: bool = True) -> StreamingQuery:
     """Per-location history lists; one output line per reading, unfinished lists carried over."""
     from tidewater.plans.humidity import history_lines
