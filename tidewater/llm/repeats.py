@@ -11,7 +11,9 @@ are shared.
 from __future__ import annotations
 
 import hashlib
+from array import array
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
-from tidewater.llm.tables import id_bits, in_bits, lean, stored
+from tidewater.llm.tables import id_bits, in_bits, lean, portions, stored
 from tidewater.llm.textbytes import TextSlice, mix, text_slices
 from tidewater.session import ship_library
 from tidewater.sources.tables import read_table
@@ -38,7 +40,7 @@ SORTED_TOGETHER = 20_000
 def _keys(batch: pa.RecordBatch) -> np.ndarray:
     """A key per row from its id and text; equal rows share it, as they share their result."""
     ids = batch.column("doc_id").fill_null(-1).to_numpy(zero_copy_only=False).astype(np.uint64)
-    whole = [part.hashes(part.offsets[:-1], part.offsets[1:]) for part in text_slices(batch.column("text"))]
+    whole = [part.hashes(part.offsets[:-1], part.offsets[1:]) for part in text_slices(batch.column("text"), SLICE)]
     return mix(mix(ids) + np.concatenate(whole)).view(np.int64) if whole else np.zeros(0, dtype=np.int64)
 
 
@@ -75,22 +77,23 @@ def _list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["anchor", "around", "key", "place"])
 
 
-def suffix_order(texts: list[bytes]) -> tuple[bytes, list[int]]:
+def suffix_order(texts: list[bytes]) -> tuple[bytes, array]:
     """All suffixes of the texts in order, as positions in the joined texts, one byte apart.
 
     Suffixes are grouped by their longest Lyndon prefix, which ends where the
     next smaller suffix begins.  Within a group suffixes are in the order of
     those next smaller ones, so one pass over the result so far puts every
-    suffix into its group's next free place.
+    suffix into its group's next free place.  Positions are kept in arrays, as
+    lists of them would take several times the memory.
     """
     joined = b"\0".join(texts) + b"\0"
-    ends, waiting, order = [0] * len(joined), [-1] * len(joined), []
-    linked, stop = [-1] * len(joined), len(joined)
-    words: dict[bytes, list[int]] = {}
-    for text in reversed(texts):
+    ends, waiting, linked, groups, order = (array("i", [-1]) * len(joined) for _ in range(5))
+    stop, places = len(joined), array("i")
+    words: dict[bytes, int] = {}
+    for n, text in enumerate(reversed(texts)):
         stop -= 1
         ends[stop] = stop
-        order.append(stop)
+        order[n] = stop
         begin = stop - len(text)
         for i in range(stop - 1, begin - 1, -1):
             j = i + 1
@@ -98,27 +101,26 @@ def suffix_order(texts: list[bytes]) -> tuple[bytes, list[int]]:
                 j = ends[j]
             ends[i] = j
             linked[i], waiting[j] = waiting[j], i
-            word = joined[i:j]
-            if word in words:
-                words[word][0] += 1
-            else:
-                words[word] = [1]
+            groups[i] = group = words.setdefault(joined[i:j], len(places))
+            if group == len(places):
+                places.append(0)
+            places[group] += 1
         stop = begin
-    free = len(order)
+    free = len(texts)
     for word in sorted(words):
-        words[word][0], free = free, free + words[word][0]
-    order += [0] * (free - len(order))
+        group = words[word]
+        places[group], free = free, free + places[group]
     for at in order:
         i = waiting[at]
         while i >= 0:
-            slot = words[joined[i:at]]
-            order[slot[0]] = i
-            slot[0] += 1
+            group = groups[i]
+            order[places[group]] = i
+            places[group] += 1
             i = linked[i]
     return joined, order[len(texts) :]
 
 
-def shared_windows(texts: list[bytes], windows: list[int]) -> list[list[int]]:
+def shared_windows(texts: list[bytes], windows: list[int]) -> Iterator[list[int]]:
     """For each text, which of its first ``windows`` windows also occur in another text.
 
     Each text has the mark in place of the anchor, so a window is ``_STARTS``
@@ -131,16 +133,17 @@ def shared_windows(texts: list[bytes], windows: list[int]) -> list[list[int]]:
         wanted[begin : begin + n] = True
     starts = np.array(order)
     starts = starts[wanted[starts]]
-    prefixes = [joined[i : i + _STARTS] for i in starts.tolist()]
-    same = np.array([a == b for a, b in zip(prefixes, prefixes[1:], strict=False)], dtype=bool)
+    prefixes = (joined[i : i + _STARTS] for i in memoryview(starts))
+    same = np.fromiter((a == b for a, b in pairwise(prefixes)), dtype=bool)
     found = np.sort(starts[np.append(same, False) | np.insert(same, 0, False)])
     cuts = np.searchsorted(found, begins)
-    return [(found[a:b] - begin).tolist() for a, b, begin in zip(cuts[:-1], cuts[1:], begins, strict=False)]
+    for a, b, begin in zip(cuts[:-1], cuts[1:], begins, strict=False):
+        yield (found[a:b] - begin).tolist()
 
 
 def _surroundings(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut the text around each asked anchor; rows are a text and its list of anchors."""
-    for batch in rows:
+    for batch in portions(rows):
         out = []
         for text, key, asked in zip(*(batch.column(n).to_pylist() for n in ("text", "key", "asked")), strict=True):
             data = text.encode()
@@ -172,7 +175,7 @@ def _sort_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         columns = zip(*spans, strict=True) if spans else [()] * 3
         return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["key", "begin", "end"])
 
-    for batch in batches:
+    for batch in portions(batches):
         spans = []
         for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
             if held and held[0][0] != row[0]:
@@ -185,7 +188,7 @@ def _sort_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _single_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The windows of an anchor with very many surroundings, one row each with a digest."""
-    for batch in batches:
+    for batch in portions(batches, 1 << 17):
         out = [
             (hashlib.blake2b(text[i : i + _STARTS], digest_size=16, key=anchor.to_bytes(8, "big", signed=True)).digest(), alone, key, first + i)
             for anchor, text, alone, key, first, n in zip(*(c.to_pylist() for c in batch.columns), strict=True)
@@ -217,13 +220,13 @@ def repeated_spans(spark: SparkSession, docs: DataFrame) -> DataFrame:
     asked = anchors.where("differ and leads").groupBy("key").agg(F.collect_list(F.struct("anchor", "place", "alone")).alias("asked"))
     asked = stored(spark, asked, "repeats")
     around = _texts_of(docs, asked).join(asked, "key").mapInArrow(
-        _surroundings, "anchor long, text binary, alone boolean, key long, first long, windows long"
+        lean(_surroundings), "anchor long, text binary, alone boolean, key long, first long, windows long"
     )
     around = stored(spark, around, "repeats")
     many = around.groupBy("anchor").count().where(F.col("count") > SORTED_TOGETHER).select("anchor")
     few = around.join(many, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("anchor")
-    spans = spans.union(few.mapInArrow(_sort_groups, "key long, begin long, end long"))
-    windows = around.join(many, "anchor").select(around.columns).mapInArrow(_single_windows, "window binary, alone boolean, key long, begin long")
+    spans = spans.union(few.mapInArrow(lean(_sort_groups), "key long, begin long, end long"))
+    windows = around.join(many, "anchor").select(around.columns).mapInArrow(lean(_single_windows), "window binary, alone boolean, key long, begin long")
     twice = windows.groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select("window")
     windows = windows.where("alone").join(twice, "window").select("key", "begin", (F.col("begin") + WINDOW).alias("end"))
     return spans.union(windows)
@@ -234,12 +237,12 @@ def _texts_of(docs: DataFrame, keyed: DataFrame) -> DataFrame:
     bits = docs.sparkSession.sparkContext.broadcast(id_bits(keyed.select("key")))
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             keys = _keys(batch)
             batch = batch.append_column("key", pa.array(keys))
             yield batch.filter(pa.array(in_bits(bits.value, keys)))
 
-    return docs.mapInArrow(pick, StructType([*docs.schema.fields, StructField("key", LongType())]))
+    return docs.mapInArrow(lean(pick), StructType([*docs.schema.fields, StructField("key", LongType())]))
 
 
 def _cut(data: np.ndarray, spans: np.ndarray) -> tuple[np.ndarray, int]:
@@ -274,13 +277,13 @@ def remove_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
         return pa.RecordBatch.from_arrays([*columns, kept if isinstance(kept, pa.Array) else pa.array(kept, pa.binary())], kinds.names)
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             batch = batch.filter(pa.array(~in_bits(bits.value, _keys(batch))))
             kept, zero = batch.column("text").cast(pa.binary()), np.zeros(len(batch), dtype=np.int64)
             yield result(batch, [pc.binary_length(kept), zero, zero], kept)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             rows, kept = [], []
             for text, spans in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist(), strict=True):
                 data = np.frombuffer(text.encode(), dtype=np.uint8)
@@ -289,7 +292,7 @@ def remove_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
                 kept.append(left.tobytes())
             yield result(batch, list(np.array(rows, dtype=np.int64).reshape(-1, 3).T), kept)
 
-    return docs.mapInArrow(whole, kinds).union(_texts_of(docs, spans).join(spans, "key", "left").mapInArrow(cut, kinds))
+    return docs.mapInArrow(lean(whole), kinds).union(_texts_of(docs, spans).join(spans, "key", "left").mapInArrow(lean(cut), kinds))
 
 
 def document_repeats(spark: SparkSession, base: str) -> DataFrame:
